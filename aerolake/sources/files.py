@@ -33,11 +33,13 @@ def scan_flights_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     df = (
         spark.read.option("header", True)
+        .option("escape", '"')
         .option("basePath", path)
         .schema(raw_csv_schema())
         .csv(path)
     )
-    return df.withColumn("source_file", source_file_from_path(F.col("_metadata.file_path"))).select(*BRONZE_COLUMNS)
+    path_col = F.url_decode(F.col("_metadata.file_path"))
+    return df.withColumn("source_file", source_file_from_path(path_col)).select(*BRONZE_COLUMNS)
 
 
 def scan_csv_strict(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
