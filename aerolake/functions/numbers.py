@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number as the monthly files write it: optional sign, digits and an
-# optional fraction ("-9.00", "0005", "1.").
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # The strict form a typed read accepts: sign, digits, optional ".digits".
 STRICT_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # An ISO calendar date.
@@ -19,19 +16,25 @@ def _col(c: Column | str) -> Column:
 
 
 def decimal_text_to_double(c: Column | str) -> Column:
-    """Text read as a decimal number, surrounding spaces ignored; anything else is NULL."""
-    t = F.trim(_col(c))
-    return F.when(t.rlike(DECIMAL_TEXT), t).try_cast("double")
+    """Text read as a decimal number, surrounding spaces ignored; anything else is NULL.
+
+    Parsing goes through an exact decimal, which (unlike a direct cast to
+    double) rejects 'NaN', 'Infinity' and Java literal suffixes, and is then
+    rounded once to the nearest double. No regular expression is evaluated:
+    with some forty typed columns per row, a regex per field makes the
+    generated code too large for the JIT and several times slower.
+    """
+    return _col(c).try_cast("decimal(38,18)").try_cast("double")
 
 
 def decimal_text_to_int(c: Column | str) -> Column:
     """Text read as a decimal number and cut toward zero ('1.00' -> 1, '-9.00' -> -9).
 
     The value goes through an exact decimal so no binary rounding creeps in, and
-    ``try_cast`` turns an out-of-range value into NULL instead of failing the job.
+    ``try_cast`` turns empty, non-numeric or out-of-range text into NULL
+    instead of failing the job.
     """
-    t = F.trim(_col(c))
-    return F.when(t.rlike(DECIMAL_TEXT), t).try_cast("decimal(38,9)").try_cast("int")
+    return _col(c).try_cast("decimal(38,9)").try_cast("int")
 
 
 def iso_text_to_date(c: Column | str) -> Column:

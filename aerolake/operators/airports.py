@@ -19,11 +19,13 @@ def us_airports(airports: DataFrame, country: str = "US") -> DataFrame:
 def one_per_iata(airports: DataFrame, country: str = "US") -> DataFrame:
     """One airport per non-empty IATA code of a country: the lowest ICAO, NULLs last.
 
+    Rows tied on ICAO are told apart by their other attributes, NULLs last.
+
     A minimum over a struct picks the row deterministically and aggregates
     map-side, so repeated codes never multiply the flights joined to them.
     """
     ranked = F.struct(
-        F.col("icao").isNull().alias("_icao_null"), *[F.col(c) for c in ATTRIBUTES]
+        *[x for c in ATTRIBUTES for x in (F.col(c).isNull().alias(f"_{c}_null"), F.col(c))]
     )
     return (
         us_airports(airports, country)

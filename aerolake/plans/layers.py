@@ -14,6 +14,7 @@ from aerolake.operators.strict import offending_values
 from aerolake.schemas import BRONZE_COLUMNS, FLIGHT_KEY, GOLD_TABLES, SILVER_COLUMNS
 from aerolake.sources.files import scan_flights_csv
 from aerolake.sources.sinks import bind_by_name, write_overwrite, write_partitioned
+from aerolake.sources.sizing import spread_rows
 from aerolake.sources.storage import table_path
 from aerolake.sources.tables import airport_records, ontime_raw
 
@@ -44,7 +45,7 @@ def build_silver(
     """
     write_overwrite(airports, airports_path)
     stored_airports = one_per_iata(spark.read.parquet(airports_path))
-    write_partitioned(silver.silver_rows(bronze, stored_airports), silver_path, ["year", "month"])
+    write_partitioned(silver.silver_rows(spread_rows(bronze), stored_airports), silver_path, ["year", "month"])
     write_overwrite(duplicates.duplicate_keys(bronze.select(*FLIGHT_KEY, "source_file")), checks_path)
     return spark.read.parquet(silver_path).groupBy("year", "month").agg(F.count(F.lit(1)).alias("silver_rows"))
 

@@ -106,8 +106,23 @@ AIRPORT_SCHEMA = T.StructType(
 )
 
 
+_SIMPLE_TYPES = {
+    "string": T.StringType(),
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "double": T.DoubleType(),
+    "boolean": T.BooleanType(),
+    "date": T.DateType(),
+}
+
+
 def _ddl(text: str) -> T.StructType:
-    return T.StructType.fromDDL(text)
+    """A flat schema from 'name type, ...' text (simple types only), usable before any session exists."""
+    fields = []
+    for part in text.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _SIMPLE_TYPES[type_name]))
+    return T.StructType(fields)
 
 
 # Warehouse tables fed from the Gold folders, with the types they are declared with.
