@@ -18,7 +18,7 @@ from aerolake.schemas import (
     ROUTE_KPI_SCHEMA,
 )
 from aerolake.sources.sinks import bind_by_name, write_overwrite
-from aerolake.sources.storage import cut_lineage, table_path
+from aerolake.sources.storage import table_path
 from aerolake.sources.tables import airport_records, ontime_raw
 
 
@@ -28,10 +28,10 @@ def flights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_gold(spark: SparkSession, df: DataFrame, folder: str, schema) -> DataFrame:
-    """Materialise a Gold table once, write it to its folder, and return the stored copy."""
-    stored = cut_lineage(bind_by_name(df, schema))
-    write_overwrite(stored, table_path(spark, "gold", folder))
-    return stored
+    """Write a Gold table to its folder, replacing what was there, and return the stored table."""
+    path = table_path(spark, "gold", folder)
+    write_overwrite(bind_by_name(df, schema), path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def gold_tables(spark: SparkSession, root: str) -> dict[str, tuple[DataFrame, object]]:
