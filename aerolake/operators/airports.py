@@ -40,17 +40,20 @@ def join_coordinates(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Left-join origin and destination coordinates on the raw codes, exactly.
 
     ``airports`` must hold one row per ``iata`` (see :func:`one_per_iata`), so the
-    row count never changes. The airport side is broadcast after its size is checked.
+    row count never changes. The airport side is broadcast once, after its size is
+    checked, and both joins reuse that broadcast.
     """
     coords = broadcast_if_small(airports.select("iata", "lat", "lon"))
-    origin = coords.select(
-        F.col("iata").alias("_o_iata"), F.col("lat").alias("origin_lat"), F.col("lon").alias("origin_lon")
+    o, d = coords.alias("o"), coords.alias("d")
+    out = flights.alias("f").join(o, F.col("f.Origin") == F.col("o.iata"), "left")
+    out = out.join(d, F.col("f.Dest") == F.col("d.iata"), "left")
+    return out.select(
+        "f.*",
+        F.col("o.lat").alias("origin_lat"),
+        F.col("o.lon").alias("origin_lon"),
+        F.col("d.lat").alias("dest_lat"),
+        F.col("d.lon").alias("dest_lon"),
     )
-    dest = coords.select(
-        F.col("iata").alias("_d_iata"), F.col("lat").alias("dest_lat"), F.col("lon").alias("dest_lon")
-    )
-    out = flights.join(origin, flights["Origin"] == origin["_o_iata"], "left").drop("_o_iata")
-    return out.join(dest, out["Dest"] == dest["_d_iata"], "left").drop("_d_iata")
 
 
 def add_distance(flights: DataFrame) -> DataFrame:
