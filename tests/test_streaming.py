@@ -28,7 +28,11 @@ def test_autoload_restart_and_running_aggregates(spark, odd_root, tmp_path):
     landing, bronze = str(tmp_path / "landing"), str(tmp_path / "bronze")
     _land(pdf, landing, set(names[::2]))
     autoload.run_until_done(autoload.start_raw_autoload(spark, landing, bronze, str(tmp_path / "ck")))
-    route_q = lambda: running.start_route_kpis(autoload.raw_file_stream(spark, landing, 5), str(tmp_path / "rlog"), str(tmp_path / "rck"))
+
+    def route_q():
+        stream = autoload.raw_file_stream(spark, landing, 5)
+        return running.start_route_kpis(stream, str(tmp_path / "rlog"), str(tmp_path / "rck"))
+
     autoload.run_until_done(route_q())
     _land(pdf, landing, set(names[1::2]))
     for _ in range(2):
