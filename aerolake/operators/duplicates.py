@@ -49,14 +49,16 @@ def mark_duplicates(df: DataFrame, keys: list[str] | None = None, order: str = "
 def deduplicate(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One whole input row per distinct key.
 
-    The kept row is the smallest of the key's rows (all other columns compared
-    in table order), so the choice is deterministic and survives task retries;
-    the minimum is combined map-side before the shuffle.
+    The kept row is the first of the key's rows ordered by a hash of its other
+    columns, then by those columns, so the choice is deterministic and survives
+    task retries. Spark plans this top-1 per key with a group limit on both
+    sides of the shuffle: each task keeps one row per key before sending it,
+    so a key held by a third of all rows still moves one row per task.
     """
     keys = keys or FLIGHT_KEY
     others = [c for c in df.columns if c not in keys]
-    kept = df.groupBy(*keys).agg(F.min(F.struct(*[F.col(c) for c in others])).alias("_row"))
-    return kept.select(*[F.col(c) for c in keys], *[F.col("_row." + c).alias(c) for c in others]).select(*df.columns)
+    order = Window.partitionBy(*keys).orderBy(F.xxhash64(*[F.col(c) for c in others]), *others)
+    return df.withColumn("_rn", F.row_number().over(order)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def duplicate_keys(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
