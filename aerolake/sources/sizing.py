@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest number of rows a lookup side may have to be copied to every executor.
-# Airport lists and airline dimensions stay far below it; beyond it the join
-# falls back to a shuffle join planned by Spark.
-MAX_BROADCAST_ROWS = 2_000_000
+# At about 100 bytes a row this keeps a broadcast near 25 MB. Airport lists
+# (tens of thousands of rows at most), airline dimensions, batch stages and the
+# calendar stay far below it; beyond it the join falls back to a shuffle join.
+MAX_BROADCAST_ROWS = 250_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
