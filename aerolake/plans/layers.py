@@ -15,7 +15,7 @@ from aerolake.schemas import BRONZE_COLUMNS, FLIGHT_KEY, GOLD_TABLES, SILVER_COL
 from aerolake.sources.files import scan_flights_csv
 from aerolake.sources.sinks import bind_by_name, write_overwrite, write_partitioned
 from aerolake.sources.sizing import spread_rows
-from aerolake.sources.storage import table_path
+from aerolake.sources.storage import cut_lineage, table_path
 from aerolake.sources.tables import airport_records, ontime_raw
 
 
@@ -92,11 +92,25 @@ def build_gold(spark: SparkSession, flights: DataFrame, airports: DataFrame, gol
     return reduce(DataFrame.unionByName, counts)
 
 
+# The typed and derived columns the four Gold tables read.
+GOLD_INPUT_COLUMNS = [
+    "flight_year", "flight_month", "airline_code", "Reporting_Airline", "route", "origin_code",
+    "destination_code", "Distance", "ArrDelayMinutes", "DepDelayMinutes", "AirTime", "is_cancelled",
+    "is_arrival_delayed", "is_diverted", "on_time_flight", "departure_on_time_flight", "WeatherDelay",
+    "CarrierDelay", "SecurityDelay", "LateAircraftDelay",
+]
+
+
 def gold_build(spark: SparkSession, root: str) -> DataFrame:
-    """The four Gold KPI tables from the raw rows (standing for Silver), written as Parquet folders."""
-    flights = kpi_input(ontime_raw(spark, root))
+    """The four Gold KPI tables from the raw rows (standing for Silver), written as Parquet folders.
+
+    The raw text is typed once: the narrow typed projection the four tables read
+    is stored in the checkpoint folder, and every aggregation scans that copy
+    instead of parsing the raw text again.
+    """
+    typed = cut_lineage(kpi_input(spread_rows(ontime_raw(spark, root))).select(*GOLD_INPUT_COLUMNS))
     airports = one_per_iata(airport_records(spark, root))
-    return build_gold(spark, flights, airports, table_path(spark, "gold"))
+    return build_gold(spark, typed, airports, table_path(spark, "gold"))
 
 
 def _count(df: DataFrame, layer: str, columns: int) -> DataFrame:
