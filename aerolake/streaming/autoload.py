@@ -119,3 +119,25 @@ class GenerationalLoader:
         """After a Gold rewrite: load the folder again into a new generation with a new checkpoint."""
         self.generation += 1
         return self.load()
+
+
+def ingest_status_from_files(spark: SparkSession, landing: str, bronze: str) -> DataFrame:
+    """Each CSV under the landing tree with the rows Bronze holds for it: 'loaded' or 'pending'.
+
+    The listing reads file metadata only; Bronze is counted per ``source_file``
+    with a map-side aggregation, so no file content is read twice.
+    """
+    from aerolake.sources.files import list_files
+
+    files = list_files(spark, landing, "*.csv").select(
+        source_file_from_path(F.url_decode(F.col("path"))).alias("source_file"), "size_bytes", "modified_at"
+    )
+    loaded = spark.read.parquet(bronze).groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_in_bronze"))
+    out = files.join(loaded, "source_file", "left")
+    return out.select(
+        "source_file",
+        "size_bytes",
+        "modified_at",
+        F.when(F.col("rows_in_bronze") > 0, "loaded").otherwise("pending").alias("status"),
+        F.coalesce(F.col("rows_in_bronze"), F.lit(0)).alias("rows_in_bronze"),
+    )

@@ -38,6 +38,9 @@ def test_autoload_restart_and_running_aggregates(spark, odd_root, tmp_path):
     for _ in range(2):
         autoload.run_until_done(autoload.start_raw_autoload(spark, landing, bronze, str(tmp_path / "ck")))
         autoload.run_until_done(route_q())
+    status = {r.source_file: (r.status, r.rows_in_bronze) for r in autoload.ingest_status_from_files(spark, landing, bronze).collect()}
+    expected = {r.source_file: ("loaded", r["count"]) for r in raw.groupBy("source_file").count().collect()}
+    assert status == expected
     loaded = read_layer(spark, bronze, BRONZE_COLUMNS)
     assert loaded.exceptAll(raw.select(*BRONZE_COLUMNS)).count() == 0
     assert raw.select(*BRONZE_COLUMNS).exceptAll(loaded).count() == 0
