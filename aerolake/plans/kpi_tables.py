@@ -34,18 +34,6 @@ def store_gold(spark: SparkSession, df: DataFrame, folder: str, schema) -> DataF
     return spark.read.schema(schema).parquet(path)
 
 
-def gold_tables(spark: SparkSession, root: str) -> dict[str, tuple[DataFrame, object]]:
-    """The four Gold tables (unwritten) with their warehouse schemas, by folder name."""
-    f = flights(spark, root)
-    airports = one_per_iata(airport_records(spark, root))
-    return {
-        "gold_airline": (kpis.monthly_airline(f), MONTHLY_AIRLINE_SCHEMA),
-        "gold_route_kpi": (kpis.route_performance(f), ROUTE_KPI_SCHEMA),
-        "gold_airport_departure_kpi": (kpis.airport_departures(f, airports), AIRPORT_KPI_SCHEMA),
-        "gold_delay_cause": (kpis.delay_causes(f), DELAY_CAUSE_SCHEMA),
-    }
-
-
 def monthly_airline_distance(spark: SparkSession, root: str) -> DataFrame:
     """Gold 1: distance flown per airline and month, written to ``gold/gold_airline``."""
     df = kpis.monthly_airline(flights(spark, root))
