@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from aerolake.functions.dates import iso_day_of_week, season
 
 
+def generate_numbers(spark: SparkSession, n: int) -> DataFrame:
+    """``num`` = 1 .. n, generated in parallel."""
+    return spark.range(1, n + 1).select(F.col("id").alias("num"))
+
+
 def generate_dates(spark: SparkSession, start: str, days: int) -> DataFrame:
     """``days`` consecutive dates from ``start`` as ``full_date``."""
     return spark.range(days).select(F.date_add(F.lit(start).cast("date"), F.col("id").cast("int")).alias("full_date"))

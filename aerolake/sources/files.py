@@ -68,4 +68,20 @@ def list_files(spark: SparkSession, path: str, glob: str | None = None) -> DataF
     )
 
 
-__all__ = ["CSV_FIELDS", "list_files", "scan_airports_json", "scan_csv_strict", "scan_flights_csv"]
+__all__ = [
+    "CSV_FIELDS",
+    "count_file_lines",
+    "list_files",
+    "scan_airports_json",
+    "scan_csv_strict",
+    "scan_flights_csv",
+]
+
+
+def count_file_lines(spark: SparkSession, path: str, glob: str = "*.csv", header_lines: int = 1) -> DataFrame:
+    """Data lines per text file under ``path`` (lines less the header), counted map-side per file."""
+    lines = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", glob).text(path)
+    per_file = lines.groupBy(F.url_decode(F.col("_metadata.file_path")).alias("path")).agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+    return per_file.select("path", (F.col("lines") - header_lines).alias("data_rows"))

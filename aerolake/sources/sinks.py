@@ -79,3 +79,12 @@ def load_by_name(
             .parquet(load_log)
         )
     return spark.read.schema(schema).parquet(target)
+
+
+def materialize(df: DataFrame, name: str, temp: bool = True) -> DataFrame:
+    """Keep a result under a name: a temporary view, or a managed table replaced whole."""
+    if temp:
+        df.createOrReplaceTempView(name)
+    else:
+        df.write.mode("overwrite").saveAsTable(name)
+    return df.sparkSession.table(name)

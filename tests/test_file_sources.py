@@ -7,7 +7,8 @@ import json
 import pytest
 from pyspark.sql import types as T
 
-from aerolake.sources.files import list_files, scan_airports_json, scan_csv_strict
+from aerolake.sources.files import count_file_lines, list_files, scan_airports_json, scan_csv_strict
+from aerolake.sources.sinks import materialize
 
 
 def test_airport_json_array(spark, tmp_path):
@@ -45,3 +46,27 @@ def test_list_files_reports_size_without_reading(spark, tmp_path):
     assert got == {"a.csv": 4, "b.txt": 5}
     only_csv = list_files(spark, str(tmp_path / "d"), "*.csv").count()
     assert only_csv == 1
+
+
+def test_count_file_lines(spark, tmp_path):
+    (tmp_path / "t" / "year=2021").mkdir(parents=True)
+    (tmp_path / "t" / "year=2021" / "a b.csv").write_text("h\n1\n2\n3\n")
+    (tmp_path / "t" / "notes.txt").write_text("x\n")
+    got = {r.path.rsplit("/", 1)[-1]: r.data_rows for r in count_file_lines(spark, str(tmp_path / "t")).collect()}
+    assert got == {"a b.csv": 3}
+
+
+def test_materialize_view_and_table(spark):
+    df = spark.range(3)
+    assert materialize(df, "numbers_view").count() == 3
+    assert materialize(df, "numbers_table", temp=False).count() == 3
+
+
+def test_calendar_numbers_and_dates(spark):
+    from aerolake.operators.calendar import date_dimension, generate_numbers
+
+    assert [r.num for r in generate_numbers(spark, 3).collect()] == [1, 2, 3]
+    cal = date_dimension(spark)
+    assert cal.count() == 730
+    row = cal.filter("full_date = DATE'2021-01-03'").first()
+    assert (row.day_of_week_number, row.weekend_flag, row.year_month, row.month_name, row.season_weather) == (7, True, "2021-01", "Jan", "Winter")
