@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from aerolake.operators import kpis
@@ -58,7 +60,29 @@ def test_incremental_refresh_equals_full_rebuild(spark, odd_root, tmp_path):
     silver.silver_rows(prior, one_per_iata(airports)).write.partitionBy("year", "month").parquet(p["silver"])
     refresh.write_gold_airline_months(layers.gold_input(spark.read.parquet(p["silver"])), p["gold"])
     expected = bind_by_name(kpis.monthly_airline(kpi_input(raw)), MONTHLY_AIRLINE_SCHEMA)
+    before = _gold_files(p["gold"])
+    fresh = refresh.new_rows(raw, history)
+    touched = {
+        (r.flight_year, r.flight_month) for r in refresh.touched_months(fresh).collect()
+    }
     for _ in range(2):
         got = refresh.refresh_gold_airline(spark, raw, airports, p["history"], p["bronze"], p["silver"], p["gold"])
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     assert spark.read.parquet(p["bronze"]).count() == raw.count()
+    after = _gold_files(p["gold"])
+    assert any(m not in touched for m in before) and any(m in touched for m in before)
+    for month, files in before.items():
+        if month not in touched:
+            assert after.get(month) == files, month
+
+
+def _gold_files(root):
+    """Data files (name and modification time) per Gold month partition."""
+    out = {}
+    for dirpath, _, names in os.walk(root):
+        parts = dict(p.split("=", 1) for p in dirpath.split(os.sep) if "=" in p)
+        if "flight_month" not in parts:
+            continue
+        key = tuple(None if v == "__HIVE_DEFAULT_PARTITION__" else int(v) for v in (parts["flight_year"], parts["flight_month"]))
+        out[key] = sorted((n, os.path.getmtime(os.path.join(dirpath, n))) for n in names if n.endswith(".parquet"))
+    return out
