@@ -18,13 +18,17 @@ from aerolake.schemas import (
     ROUTE_KPI_SCHEMA,
 )
 from aerolake.sources.sinks import bind_by_name, write_overwrite
+from aerolake.sources.sizing import spread_rows
 from aerolake.sources.storage import table_path
 from aerolake.sources.tables import airport_records, ontime_raw
 
 
 def flights(spark: SparkSession, root: str) -> DataFrame:
-    """Raw flights typed and enriched for the KPI tables (Silver's view, computed lazily)."""
-    return kpi_input(ontime_raw(spark, root))
+    """Raw flights typed and enriched for the KPI tables (Silver's view, computed lazily).
+
+    Only the columns a KPI reads are scanned (pruning passes through the spread).
+    """
+    return kpi_input(spread_rows(ontime_raw(spark, root)))
 
 
 def store_gold(spark: SparkSession, df: DataFrame, folder: str, schema) -> DataFrame:
