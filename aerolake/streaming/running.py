@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from aerolake.functions.numbers import percentage, r2
@@ -85,14 +86,52 @@ def start_running_aggregate(
     return writer.start()
 
 
+SNAPSHOTS = "_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, log: str) -> tuple[DataFrame, int] | None:
+    """The newest compacted state under ``log/_snapshots`` and the batch it covers, if any."""
+    try:
+        snapshots = spark.read.parquet(f"{log}/{SNAPSHOTS}")
+    except AnalysisException:
+        return None
+    upto = snapshots.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None
+    return snapshots.filter(F.col("upto") == upto).drop("upto"), int(upto)
+
+
 def latest_state(spark: SparkSession, log: str, keys: list[str]) -> DataFrame:
-    """The current value of every key: its row from the latest logged batch."""
+    """The current value of every key: its row from the latest logged batch.
+
+    When a compacted snapshot exists, only the batches after it are read
+    (partition pruning on ``batch_id``); the hidden ``_snapshots`` folder is
+    never picked up by a plain read of the log.
+    """
     logged = spark.read.parquet(log)
+    snapshot = _latest_snapshot(spark, log)
+    if snapshot is not None:
+        state, upto = snapshot
+        logged = logged.filter(F.col("batch_id") > upto).unionByName(
+            state.withColumn("batch_id", F.lit(upto).cast(logged.schema["batch_id"].dataType))
+        )
     values = [c for c in logged.columns if c not in keys and c != "batch_id"]
     latest = logged.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col("_v." + c).alias(c) for c in values])
 
 
+def compact_state(spark: SparkSession, log: str, keys: list[str]) -> str:
+    """Store the current state as a snapshot covering every batch logged so far; returns its folder.
+
+    Later reads start from the snapshot. Batch folders are left in place (the
+    stream that wrote them owns them); an operator may drop those the snapshot covers.
+    """
+    upto = spark.read.parquet(log).agg(F.max("batch_id")).first()[0]
+    path = f"{log}/{SNAPSHOTS}/upto={int(upto)}"
+    latest_state(spark, log, keys).write.mode("overwrite").parquet(path)
+    return path
+
+
 def start_route_kpis(flight_stream: DataFrame, log: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep per-airline route sums current as monthly files stream in."""
     return start_running_aggregate(route_partials(kpi_input(flight_stream)), log, checkpoint, available_now)

@@ -34,6 +34,7 @@ def test_autoload_restart_and_running_aggregates(spark, odd_root, tmp_path):
         return running.start_route_kpis(stream, str(tmp_path / "rlog"), str(tmp_path / "rck"))
 
     autoload.run_until_done(route_q())
+    running.compact_state(spark, str(tmp_path / "rlog"), running.ROUTE_PARTIAL_KEYS)
     _land(pdf, landing, set(names[1::2]))
     for _ in range(2):
         autoload.run_until_done(autoload.start_raw_autoload(spark, landing, bronze, str(tmp_path / "ck")))
@@ -57,6 +58,7 @@ def test_quality_counts_stream(spark, odd_root, tmp_path):
         autoload.run_until_done(
             running.start_quality_counts(autoload.raw_file_stream(spark, landing, 7), str(tmp_path / "log"), str(tmp_path / "ck"))
         )
+        running.compact_state(spark, str(tmp_path / "log"), ["is_data_clean"])
     got = {r.is_data_clean: r.rows for r in running.current_quality_counts(spark, str(tmp_path / "log")).collect()}
     want = {r.is_data_clean: r.rows for r in quality.quality_summary(raw).collect()}
     assert got == want
