@@ -10,7 +10,7 @@ from aerolake.operators import duplicates, landing, quality
 from aerolake.operators.features import cast_flights
 from aerolake.schemas import FLIGHT_KEY
 from aerolake.sources.sinks import write_overwrite
-from aerolake.sources.storage import table_path
+from aerolake.sources.storage import cut_lineage, table_path
 from aerolake.sources.tables import ontime_raw
 
 
@@ -34,7 +34,7 @@ def corrupt_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
     quarantine = table_path(spark, "quarantine", "flights_without_number")
     write_overwrite(bad, quarantine)
     write_overwrite(good, table_path(spark, "quarantine", "flights_accepted"))
-    return spark.read.parquet(quarantine)
+    return cut_lineage(spark.read.parquet(quarantine))
 
 
 def duplicate_flight_marking(spark: SparkSession, root: str) -> DataFrame:

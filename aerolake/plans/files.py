@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerolake.operators import landing
 from aerolake.operators.airports import us_airports
 from aerolake.sources.sinks import write_overwrite
-from aerolake.sources.storage import table_path
+from aerolake.sources.storage import cut_lineage, table_path
 from aerolake.sources.tables import airport_records, ontime_raw, read_table
 
 
@@ -74,4 +74,4 @@ def airport_ingest(spark: SparkSession, root: str) -> DataFrame:
     write_overwrite(airports, table_path(spark, "airports", "all"))
     us_path = table_path(spark, "airports", "us")
     write_overwrite(us_airports(spark.read.parquet(table_path(spark, "airports", "all"))), us_path)
-    return spark.read.parquet(us_path)
+    return cut_lineage(spark.read.parquet(us_path))

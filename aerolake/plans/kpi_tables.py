@@ -19,7 +19,7 @@ from aerolake.schemas import (
 )
 from aerolake.sources.sinks import bind_by_name, write_overwrite
 from aerolake.sources.sizing import spread_rows
-from aerolake.sources.storage import table_path
+from aerolake.sources.storage import cut_lineage, table_path
 from aerolake.sources.tables import airport_records, ontime_raw
 
 
@@ -32,10 +32,15 @@ def flights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_gold(spark: SparkSession, df: DataFrame, folder: str, schema) -> DataFrame:
-    """Write a Gold table to its folder, replacing what was there, and return the stored table."""
-    path = table_path(spark, "gold", folder)
-    write_overwrite(bind_by_name(df, schema), path)
-    return spark.read.schema(schema).parquet(path)
+    """Compute a Gold table once, write it to its folder (replacing what was there), and return it.
+
+    The result is returned from its checkpointed copy rather than from the
+    folder, so a later rewrite of the folder by another job never pulls the
+    files from under a caller still reading this result.
+    """
+    stored = cut_lineage(bind_by_name(df, schema))
+    write_overwrite(stored, table_path(spark, "gold", folder))
+    return stored
 
 
 def monthly_airline_distance(spark: SparkSession, root: str) -> DataFrame:

@@ -47,7 +47,8 @@ def build_silver(
     stored_airports = one_per_iata(spark.read.parquet(airports_path))
     write_partitioned(silver.silver_rows(spread_rows(bronze), stored_airports), silver_path, ["year", "month"])
     write_overwrite(duplicates.duplicate_keys(bronze.select(*FLIGHT_KEY, "source_file")), checks_path)
-    return spark.read.parquet(silver_path).groupBy("year", "month").agg(F.count(F.lit(1)).alias("silver_rows"))
+    counts = spark.read.parquet(silver_path).groupBy("year", "month").agg(F.count(F.lit(1)).alias("silver_rows"))
+    return cut_lineage(counts)
 
 
 def silver_build(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +90,7 @@ def build_gold(spark: SparkSession, flights: DataFrame, airports: DataFrame, gol
                 F.lit(folder).alias("table_name"), "rows"
             )
         )
-    return reduce(DataFrame.unionByName, counts)
+    return cut_lineage(reduce(DataFrame.unionByName, counts))
 
 
 # The typed and derived columns the four Gold tables read.
