@@ -9,6 +9,7 @@ everything present and then stop, which is how a backfill is done.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,10 +90,12 @@ class GenerationalLoader:
     """Feeds one warehouse table from one Gold folder, one loader and checkpoint per target.
 
     A Gold rewrite replaces every file of its folder, and a file stream would
-    take the new files as more rows. :meth:`rebuild` therefore starts a new
-    generation: a fresh target folder and a fresh checkpoint, loaded from the
-    rewritten folder. Readers use :attr:`target` (the current generation);
-    older generations are left for the operator to drop.
+    take the new files as more rows. Each load therefore records the listing of
+    the Gold folder it saw; when a file seen before is gone, the folder was
+    rewritten and :meth:`sync` starts a new generation: a fresh target folder
+    and a fresh checkpoint, loaded from the rewritten folder. Readers use
+    :attr:`target` (the current generation); older generations are left for the
+    operator to drop.
     """
 
     def __init__(self, spark: SparkSession, source: str, root: str, schema: T.StructType):
@@ -110,16 +113,38 @@ class GenerationalLoader:
     def checkpoint(self) -> str:
         return f"{self.root}/generation={self.generation:04d}/_checkpoint"
 
+    @property
+    def manifest(self) -> str:
+        return f"{self.root}/generation={self.generation:04d}/_manifest"
+
+    def _listing(self) -> DataFrame:
+        from aerolake.sources.files import list_files
+
+        return list_files(self.spark, self.source, "*.parquet").select("path")
+
+    def _rewritten(self) -> bool:
+        """True when a Gold file recorded by an earlier load of this generation no longer exists."""
+        try:
+            seen = self.spark.read.parquet(self.manifest)
+        except AnalysisException:
+            return False
+        return not seen.join(self._listing(), "path", "left_anti").isEmpty()
+
     def load(self) -> DataFrame:
         """Take every Gold file not yet loaded into the current generation; return the table."""
+        self._listing().write.mode("append").parquet(self.manifest)
         run_until_done(start_table_autoload(self.spark, self.source, self.target, self.checkpoint, self.schema))
         return self.spark.read.schema(self.schema).parquet(self.target)
 
     def rebuild(self) -> DataFrame:
-        """After a Gold rewrite: load the folder again into a new generation with a new checkpoint."""
+        """Load the Gold folder again into a new generation with a new checkpoint."""
         self.generation += 1
         return self.load()
 
+    def sync(self) -> DataFrame:
+        """Load new Gold files, rebuilding into a new generation first if the folder was rewritten."""
+        return self.rebuild() if self._rewritten() else self.load()
+
 
 def ingest_status_from_files(spark: SparkSession, landing: str, bronze: str) -> DataFrame:
     """Each CSV under the landing tree with the rows Bronze holds for it: 'loaded' or 'pending'.

@@ -63,3 +63,17 @@ def test_quality_counts_stream(spark, odd_root, tmp_path):
     want = {r.is_data_clean: r.rows for r in quality.quality_summary(raw).collect()}
     assert got == want
     assert sum(got.values()) == raw.count()
+
+
+def test_gold_loader_rebuilds_after_rewrite(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+    gold = str(tmp_path / "gold")
+    spark.createDataFrame([(1, "a"), (2, "b")], schema).write.mode("overwrite").parquet(gold)
+    loader = autoload.GenerationalLoader(spark, gold, str(tmp_path / "wh"), schema)
+    assert loader.sync().count() == 2
+    assert loader.sync().count() == 2 and loader.generation == 0
+    spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], schema).write.mode("overwrite").parquet(gold)
+    assert loader.sync().count() == 3 and loader.generation == 1
+    assert loader.sync().count() == 3 and loader.generation == 1
