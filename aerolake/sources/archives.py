@@ -9,6 +9,7 @@ of lines, then parsed by Spark's CSV parser (``from_csv``) on the JVM side.
 from __future__ import annotations
 
 import io
+import re
 import zipfile
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,8 @@ LINES_PER_BATCH = 50_000
 def scan_zipped_csv(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
     """Flight rows of the first CSV member of every archive under ``path``.
 
-    ``source_file`` is the archive's path with ``.zip`` replaced by ``.csv``,
-    the name the extracted file is given. Fields stay text.
+    ``source_file`` is the archive's path below ``path`` with ``.zip`` replaced
+    by ``.csv``, the name the extracted file is given. Fields stay text.
     """
     batch_lines = LINES_PER_BATCH
 
@@ -52,8 +53,11 @@ def scan_zipped_csv(spark: SparkSession, path: str, glob: str = "*.zip") -> Data
     )
     lines = archives.select("path", "content").mapInPandas(first_csv_lines, "archive string, line string")
     schema = ", ".join(f"`{c}` string" for c in CSV_FIELDS)
+    full = F.url_decode(F.col("archive"))
+    below_root = F.regexp_extract(full, re.escape(path.removeprefix("file:").rstrip("/")) + "/(.*)$", 1)
+    relative = F.when(below_root != "", below_root).otherwise(full)
     parsed = lines.select(
-        F.regexp_replace(F.url_decode(F.col("archive")), r"\.zip$", ".csv").alias("source_file"),
+        F.regexp_replace(relative, r"\.zip$", ".csv").alias("source_file"),
         F.from_csv(F.col("line"), schema, {"escape": '"'}).alias("r"),
     )
     return parsed.select(*[F.col("r." + c).alias(c) for c in CSV_FIELDS], "source_file")
