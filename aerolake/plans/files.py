@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aerolake.operators import landing
 from aerolake.operators.airports import us_airports
+from aerolake.sources.files import scan_airports_json
 from aerolake.sources.sinks import write_overwrite
 from aerolake.sources.storage import cut_lineage, table_path
 from aerolake.sources.tables import airport_records, ontime_raw, read_table
@@ -68,10 +69,20 @@ def land_monthly_files(spark: SparkSession, root: str) -> DataFrame:
     return landed
 
 
-def airport_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Store the airport list whole, then the US airports used by the flight joins."""
-    airports = airport_records(spark, root)
-    write_overwrite(airports, table_path(spark, "airports", "all"))
-    us_path = table_path(spark, "airports", "us")
-    write_overwrite(us_airports(spark.read.parquet(table_path(spark, "airports", "all"))), us_path)
+def ingest_airports(spark: SparkSession, airports: DataFrame, all_path: str, us_path: str) -> DataFrame:
+    """Store the airport list whole, then the US airports the flight joins use; returns the US rows."""
+    write_overwrite(airports, all_path)
+    write_overwrite(us_airports(spark.read.parquet(all_path)), us_path)
     return cut_lineage(spark.read.parquet(us_path))
+
+
+def ingest_airports_json(spark: SparkSession, json_path: str, all_path: str, us_path: str) -> DataFrame:
+    """Read the airport JSON (an array of records) with its eleven-column schema, then store it as above."""
+    return ingest_airports(spark, scan_airports_json(spark, json_path), all_path, us_path)
+
+
+def airport_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Store the airport table whole, then the US airports used by the flight joins."""
+    return ingest_airports(
+        spark, airport_records(spark, root), table_path(spark, "airports", "all"), table_path(spark, "airports", "us")
+    )
