@@ -26,18 +26,13 @@ def raw_csv_schema() -> T.StructType:
 
 
 def scan_flights_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ``year=/month=`` tree of monthly CSVs as text, header names kept.
+    """Read a ``year=/month=`` tree of monthly CSVs as text, names taken from the header.
 
-    No type is inferred; ``year`` and ``month`` come from the folder names and
-    ``source_file`` names the file each row came from.
+    No type is inferred: every field stays text. ``year`` and ``month`` come
+    from the folder names (as integers; they replace same-named CSV fields)
+    and ``source_file`` names the file each row came from.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("basePath", path)
-        .schema(raw_csv_schema())
-        .csv(path)
-    )
+    df = spark.read.option("header", True).option("escape", '"').option("basePath", path).csv(path)
     path_col = F.url_decode(F.col("_metadata.file_path"))
     return df.withColumn("source_file", source_file_from_path(path_col)).select(*BRONZE_COLUMNS)
 
