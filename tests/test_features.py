@@ -76,7 +76,7 @@ def test_codes_routes_and_reasons(spark):
     ]
 
 
-def test_great_circle_reference_values(spark):
+def test_great_circle_known_values(spark):
     df = spark.createDataFrame(
         [(0.0, 0.0, 0.0, 1.0), (0.0, 0.0, 0.0, 180.0), (None, 0.0, 0.0, 1.0), (41.97, -87.90, 41.97, -87.90)],
         "a double, b double, c double, d double",
