@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +42,24 @@ def write_gold_airline_months(flights: DataFrame, gold_path: str) -> None:
     write_partitions_dynamic(gold, gold_path, MONTH_KEYS)
 
 
+def _load_id(fresh: DataFrame) -> str:
+    """A name for one load, fixed by the set of new files it takes in."""
+    files = fresh.agg(F.sha2(F.concat_ws("\n", F.array_sort(F.collect_set("source_file"))), 256)).first()[0]
+    return files[:16]
+
+
+def _step_done(spark: SparkSession, marker: str) -> bool:
+    try:
+        spark.read.parquet(marker)
+    except AnalysisException:
+        return False
+    return True
+
+
+def _mark_step(spark: SparkSession, marker: str) -> None:
+    spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(marker)
+
+
 def refresh_gold_airline(
     spark: SparkSession,
     incoming: DataFrame,
@@ -59,7 +78,10 @@ def refresh_gold_airline(
        the flight month, not the folder. Only those Gold partitions are rewritten.
     4. The new files are recorded in the load history.
 
-    A run with no new file writes nothing and leaves Gold unchanged. Returns the
+    Each append is recorded by a marker under ``bronze_path/_loads/<load id>``,
+    the id being fixed by the set of new files, so a rerun after a failure
+    skips the appends already made; the Gold rewrite is safe to repeat. A run
+    with no new file writes nothing and leaves Gold unchanged. Returns the
     refreshed Gold table.
     """
     history = spark.read.parquet(history_path)
@@ -67,10 +89,15 @@ def refresh_gold_airline(
     touched = cut_lineage(touched_months(fresh))
     if touched.isEmpty():
         return read_gold_airline(spark, gold_path)
-    fresh.write.mode("append").partitionBy("year", "month").parquet(bronze_path)
-    silver.silver_rows(fresh, one_per_iata(airports)).write.mode("append").partitionBy("year", "month").parquet(
-        silver_path
-    )
+    markers = f"{bronze_path}/_loads/{_load_id(fresh)}"
+    if not _step_done(spark, f"{markers}/bronze"):
+        fresh.write.mode("append").partitionBy("year", "month").parquet(bronze_path)
+        _mark_step(spark, f"{markers}/bronze")
+    if not _step_done(spark, f"{markers}/silver"):
+        silver.silver_rows(fresh, one_per_iata(airports)).write.mode("append").partitionBy("year", "month").parquet(
+            silver_path
+        )
+        _mark_step(spark, f"{markers}/silver")
     months = broadcast_if_small(touched)
     all_silver = gold_input(spark.read.parquet(silver_path))
     cond = all_silver["flight_year"].cast("long").eqNullSafe(months["flight_year"]) & all_silver[

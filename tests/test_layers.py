@@ -86,3 +86,33 @@ def _gold_files(root):
         key = tuple(None if v == "__HIVE_DEFAULT_PARTITION__" else int(v) for v in (parts["flight_year"], parts["flight_month"]))
         out[key] = sorted((n, os.path.getmtime(os.path.join(dirpath, n))) for n in names if n.endswith(".parquet"))
     return out
+
+
+def test_refresh_rerun_after_partial_failure_adds_no_rows(spark, odd_root, tmp_path, monkeypatch):
+    raw = spark.read.parquet(f"{odd_root}/ontime_raw.parquet").select(*BRONZE_COLUMNS)
+    airports = spark.read.parquet(f"{odd_root}/airport_records.parquet")
+    history = spark.read.parquet(f"{odd_root}/load_history.parquet")
+    p = {k: str(tmp_path / k) for k in ("history", "bronze", "silver", "gold")}
+    history.write.parquet(p["history"])
+    loaded = history.filter("target = 'bronze'").select(F.col("path").alias("source_file"))
+    prior = raw.join(loaded, "source_file", "left_semi")
+    prior.write.partitionBy("year", "month").parquet(p["bronze"])
+    from aerolake.operators import silver
+
+    silver.silver_rows(prior, one_per_iata(airports)).write.partitionBy("year", "month").parquet(p["silver"])
+    refresh.write_gold_airline_months(layers.gold_input(spark.read.parquet(p["silver"])), p["gold"])
+
+    def fail(*args, **kwargs):
+        raise RuntimeError("made-up failure after the appends")
+
+    monkeypatch.setattr(refresh, "write_gold_airline_months", fail)
+    try:
+        refresh.refresh_gold_airline(spark, raw, airports, p["history"], p["bronze"], p["silver"], p["gold"])
+    except RuntimeError:
+        pass
+    monkeypatch.undo()
+    got = refresh.refresh_gold_airline(spark, raw, airports, p["history"], p["bronze"], p["silver"], p["gold"])
+    assert spark.read.parquet(p["bronze"]).count() == raw.count()
+    assert spark.read.parquet(p["silver"]).count() == raw.count()
+    expected = bind_by_name(kpis.monthly_airline(kpi_input(raw)), MONTHLY_AIRLINE_SCHEMA)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
