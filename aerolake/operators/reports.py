@@ -77,3 +77,47 @@ def departure_hour_delay_profile(flights: DataFrame) -> DataFrame:
         "avg_arr_delay_minutes",
         percentage("_delayed", "flights").alias("arrival_delayed_percentage"),
     )
+
+
+def tail_rotation_delay(flights: DataFrame) -> DataFrame:
+    """Delay carried from one leg of an aircraft to its next leg the same day, per carrier and month.
+
+    Legs of one aircraft (tail number) on one date are ordered by scheduled
+    departure, then by flight number, route, file, carrier and the measures
+    read, so the order is total and the result does not depend on the engine. A leg with an earlier leg
+    that day counts in ``linked_legs``; ``after_late_legs`` are those whose
+    previous leg arrived 15 or more minutes late (cancelled previous legs are
+    not late). The window holds one aircraft-day, a handful of legs; legs
+    without tail number or date cannot be linked and count only in ``legs``.
+    """
+    tail, day = F.col("Tail_Number"), F.col("FlightDate")
+    order = Window.partitionBy("Tail_Number", "FlightDate").orderBy(
+        F.col("_dep_minutes").asc_nulls_last(),
+        F.col("Flight_Number_Reporting_Airline").asc_nulls_last(),
+        F.col("Origin").asc_nulls_last(),
+        F.col("Dest").asc_nulls_last(),
+        "source_file",
+        F.col("airline_code").asc_nulls_last(),
+        F.col("is_cancelled"),
+        F.col("ArrDelayMinutes").asc_nulls_last(),
+        F.col("DepDelayMinutes").asc_nulls_last(),
+    )
+    legs = flights.withColumn("_dep_minutes", hhmm_to_minutes_safe(F.col("CRSDepTime")))
+    prev_late = F.lag(~F.col("is_cancelled") & (F.col("ArrDelayMinutes") >= 15)).over(order)
+    linked = tail.isNotNull() & day.isNotNull() & F.lag(F.lit(1)).over(order).isNotNull()
+    marked = legs.withColumns({"_linked": linked, "_prev_late": F.coalesce(prev_late, F.lit(False))})
+    dep = F.when(~F.col("is_cancelled"), F.col("DepDelayMinutes"))
+    out = (
+        marked.withColumns(
+            {"flight_year": F.col("flight_year").cast("long"), "flight_month": F.col("flight_month").cast("long")}
+        )
+        .groupBy("flight_year", "flight_month", "airline_code")
+        .agg(
+            F.count(F.lit(1)).alias("legs"),
+            F.count_if("_linked").alias("linked_legs"),
+            F.count_if(F.col("_linked") & F.col("_prev_late")).alias("after_late_legs"),
+            r2(F.avg(F.when(F.col("_linked") & F.col("_prev_late"), dep))).alias("avg_dep_delay_after_late"),
+            r2(F.avg(F.when(F.col("_linked") & ~F.col("_prev_late"), dep))).alias("avg_dep_delay_after_on_time"),
+        )
+    )
+    return out.withColumn("after_late_percentage", percentage("after_late_legs", "linked_legs"))

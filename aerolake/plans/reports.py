@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators import reports
-from aerolake.operators.features import kpi_input
+from aerolake.operators.features import flight_features, kpi_input, typed_columns
+from aerolake.schemas import TYPED_COLUMNS
 from aerolake.sources.sizing import spread_rows
 from aerolake.sources.tables import ontime_raw
 
@@ -28,3 +29,11 @@ def hub_departure_share(spark: SparkSession, root: str) -> DataFrame:
 def departure_hour_delay_profile(spark: SparkSession, root: str) -> DataFrame:
     """Arrival delay and delayed share by carrier and scheduled departure hour."""
     return reports.departure_hour_delay_profile(kpi_input(spread_rows(ontime_raw(spark, root))))
+
+
+def tail_rotation_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Delay carried between consecutive same-day legs of one aircraft, per carrier and month."""
+    typed = typed_columns()
+    raw = spread_rows(ontime_raw(spark, root))
+    flights = flight_features(raw.select(*[typed[c].alias(c) for c in TYPED_COLUMNS], "source_file"))
+    return reports.tail_rotation_delay(flights)
