@@ -87,8 +87,9 @@ def tail_rotation_delay(flights: DataFrame) -> DataFrame:
     read, so the order is total and the result does not depend on the engine. A leg with an earlier leg
     that day counts in ``linked_legs``; ``after_late_legs`` are those whose
     previous leg arrived 15 or more minutes late (cancelled previous legs are
-    not late). The window holds one aircraft-day, a handful of legs; legs
-    without tail number or date cannot be linked and count only in ``legs``.
+    not late). The window holds one aircraft-day, a handful of legs. Legs
+    without tail number or date cannot be linked: they bypass the window (so
+    they never pile up in one partition) and count only in ``legs``.
     """
     tail, day = F.col("Tail_Number"), F.col("FlightDate")
     order = Window.partitionBy("Tail_Number", "FlightDate").orderBy(
@@ -103,9 +104,13 @@ def tail_rotation_delay(flights: DataFrame) -> DataFrame:
         F.col("DepDelayMinutes").asc_nulls_last(),
     )
     legs = flights.withColumn("_dep_minutes", hhmm_to_minutes_safe(F.col("CRSDepTime")))
+    linkable = tail.isNotNull() & day.isNotNull()
     prev_late = F.lag(~F.col("is_cancelled") & (F.col("ArrDelayMinutes") >= 15)).over(order)
-    linked = tail.isNotNull() & day.isNotNull() & F.lag(F.lit(1)).over(order).isNotNull()
-    marked = legs.withColumns({"_linked": linked, "_prev_late": F.coalesce(prev_late, F.lit(False))})
+    chained = legs.filter(linkable).withColumns(
+        {"_linked": F.lag(F.lit(1)).over(order).isNotNull(), "_prev_late": F.coalesce(prev_late, F.lit(False))}
+    )
+    single = legs.filter(~linkable).withColumns({"_linked": F.lit(False), "_prev_late": F.lit(False)})
+    marked = chained.unionByName(single)
     dep = F.when(~F.col("is_cancelled"), F.col("DepDelayMinutes"))
     out = (
         marked.withColumns(
