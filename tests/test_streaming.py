@@ -77,3 +77,23 @@ def test_gold_loader_rebuilds_after_rewrite(spark, tmp_path):
     spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], schema).write.mode("overwrite").parquet(gold)
     assert loader.sync().count() == 3 and loader.generation == 1
     assert loader.sync().count() == 3 and loader.generation == 1
+
+
+def test_continuous_loader_takes_files_landing_while_it_runs(spark, odd_root, tmp_path):
+    raw = spark.read.parquet(f"{odd_root}/ontime_raw.parquet")
+    pdf = raw.toPandas()
+    names = sorted(pdf["source_file"].unique())
+    landing, bronze = str(tmp_path / "landing"), str(tmp_path / "bronze")
+    _land(pdf, landing, set(names[:3]))
+    query = autoload.start_raw_autoload(
+        spark, landing, bronze, str(tmp_path / "ck"), available_now=False, processing_time="1 second"
+    )
+    try:
+        query.processAllAvailable()
+        _land(pdf, landing, set(names[3:6]))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    loaded = read_layer(spark, bronze, BRONZE_COLUMNS)
+    expected = raw.filter(raw["source_file"].isin(names[:6])).select(*BRONZE_COLUMNS)
+    assert loaded.exceptAll(expected).count() == 0 and expected.exceptAll(loaded).count() == 0
