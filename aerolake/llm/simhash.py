@@ -80,70 +80,70 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return narrow.mapInArrow(convert, f"id {kind}, fingerprint long")
 
 
-class ShardTree:
-    """Vantage points and radii that deal fingerprints to shards of about ``SHARD_ROWS``."""
-
-    def __init__(self, sample: np.ndarray, total: int, half: np.uint64, margin: int, max_bits: int):
-        self.half, self.margin, self.max_bits = half, margin, max_bits
-        self.nodes: list[tuple] = []
-        self.scale = max(1.0, total / max(1, len(sample)))
-        self._grow(sample, half, margin)
-
-    def _grow(self, sample: np.ndarray, mask: np.uint64, margin: int) -> int:
-        """Add the subtree of the sampled fingerprints that reach it; returns its number."""
-        here = len(self.nodes)
-        self.nodes.append(())
-        rows = len(sample) * self.scale
-        if rows > SHARD_ROWS and len(sample) > 16:
-            best = None
-            for vantage in sample[:: max(1, len(sample) // 8)][:8]:
-                far = np.bitwise_count((sample ^ vantage) & mask).astype(np.int64)
-                radius = int(np.median(far))
-                for r in (radius - 1, radius):
-                    inner, outer = int((far <= r).sum()), int((far > r - margin).sum())
-                    if best is None or max(inner, outer) + (inner + outer) / 4 < best[0]:
-                        best = (max(inner, outer) + (inner + outer) / 4, vantage, r, inner, outer)
-            _, vantage, r, inner, outer = best
-            if 0 < inner and max(inner, outer) <= 0.9 * len(sample):
-                far = np.bitwise_count((sample ^ vantage) & mask)
-                left = self._grow(sample[far <= r], mask, margin)
-                right = self._grow(sample[far.astype(np.int64) > r - margin], mask, margin)
-                self.nodes[here] = ("split", vantage, mask, r, margin, left, right)
-                return here
-            if mask == self.half:
-                # Alike in this half: what is left to tell them apart lies in the other one.
-                self.nodes[here] = ("same", self._grow(sample, ~self.half, self.max_bits))
-                return here
-        self.nodes[here] = ("shard", max(1, int(np.ceil(rows / (2 * SHARD_ROWS)))))
+def shard_tree(sample: np.ndarray, total: int, half: np.uint64, max_bits: int) -> list[tuple]:
+    """Nodes of a vantage-point tree that deals fingerprints to shards of about ``SHARD_ROWS``.
+
+    The tree measures distances on the bits of ``half`` and goes on with the other
+    half where fingerprints are alike in the first. Node 0 is the root. A node is
+    ``("split", vantage, mask, radius, margin, inner, outer)``, ``("same", next)``
+    or ``("shard", blocks)``.
+    """
+    nodes: list[tuple] = []
+    scale = max(1.0, total / max(1, len(sample)))
+
+    def grow(some: np.ndarray, mask: np.uint64, margin: int) -> int:
+        here = len(nodes)
+        rows = len(some) * scale
+        nodes.append(("shard", max(1, int(np.ceil(rows / (2 * SHARD_ROWS))))))
+        if rows <= SHARD_ROWS or len(some) <= 16:
+            return here
+        choices = []
+        for vantage in some[:: max(1, len(some) // 8)][:8]:
+            far = np.bitwise_count((some ^ vantage) & mask).astype(np.int64)
+            middle = int(np.median(far))
+            for radius in (middle - 1, middle):
+                sides = int((far <= radius).sum()), int((far > radius - margin).sum())
+                choices.append((max(sides) + sum(sides) / 4, min(sides), max(sides), int(vantage), radius))
+        _, least, most, vantage, radius = min(choices)
+        vantage = np.uint64(vantage)
+        if least and most <= 0.9 * len(some):
+            far = np.bitwise_count((some ^ vantage) & mask).astype(np.int64)
+            inner = grow(some[far <= radius], mask, margin)
+            outer = grow(some[far > radius - margin], mask, margin)
+            nodes[here] = ("split", vantage, mask, radius, margin, inner, outer)
+        elif mask == half:
+            nodes[here] = ("same", grow(some, ~half, max_bits))
         return here
 
-    def deal(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Shard numbers and fingerprints, a fingerprint once for each shard that it must be compared in."""
-        shards, dealt = [], []
-        todo = [(0, prints)]
-        while todo:
-            at, some = todo.pop()
-            if not len(some):
-                continue
-            node = self.nodes[at]
-            if node[0] == "same":
-                todo.append((node[1], some))
-            elif node[0] == "split":
-                _, vantage, mask, r, margin, left, right = node
-                far = np.bitwise_count((some ^ vantage) & mask).astype(np.int64)
-                todo += [(left, some[far <= r]), (right, some[far > r - margin])]
-            else:
-                # A dense shard is cut into blocks, and each two of them are compared on their own.
-                blocks = node[1]
-                own = (((some * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)) % np.uint64(blocks)).astype(np.int64)
-                for other in range(blocks):
-                    sent = (own != other) | (blocks == 1)
-                    low, high = np.minimum(own, other)[sent], np.maximum(own, other)[sent]
-                    shards.append((at << 40) + (low << 20) + high)
-                    dealt.append(some[sent])
-        if not dealt:
-            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        return np.concatenate(shards), np.concatenate(dealt)
+    grow(sample, half, max_bits // 2)
+    return nodes
+
+
+def deal_to_shards(nodes: list[tuple], prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shard numbers and fingerprints, a fingerprint once for each shard that it must be compared in."""
+    shards, dealt = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    todo = [(0, prints)]
+    while todo:
+        at, some = todo.pop()
+        if not len(some):
+            continue
+        node = nodes[at]
+        if node[0] == "same":
+            todo.append((node[1], some))
+        elif node[0] == "split":
+            _, vantage, mask, radius, margin, inner, outer = node
+            far = np.bitwise_count((some ^ vantage) & mask).astype(np.int64)
+            todo += [(inner, some[far <= radius]), (outer, some[far > radius - margin])]
+        else:
+            # A dense shard is cut into blocks, and each two of them are compared on their own.
+            blocks = node[1]
+            own = (((some * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)) % np.uint64(blocks)).astype(np.int64)
+            for other in range(blocks):
+                sent = (own != other) | (blocks == 1)
+                low, high = np.minimum(own, other)[sent], np.maximum(own, other)[sent]
+                shards.append((at << 40) + (low << 20) + high)
+                dealt.append(some[sent])
+    return np.concatenate(shards), np.concatenate(dealt)
 
 
 def linked_within(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -183,16 +183,13 @@ def near_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     drawn = prints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 30)) < int(share * (1 << 30)))
     sample = np.sort(np.array([r[0] for r in drawn.limit(2 * SAMPLE_ROWS).collect()], np.int64)).view(np.uint64)
     np.random.default_rng(SEED).shuffle(sample)
-    margin = max_bits // 2
-    trees = prints.sparkSession.sparkContext.broadcast(
-        [ShardTree(sample, total, half, margin, max_bits) for half in HALVES]
-    )
+    trees = prints.sparkSession.sparkContext.broadcast([shard_tree(sample, total, half, max_bits) for half in HALVES])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.asarray(batch["fingerprint"]).view(np.uint64)
             for number, tree in enumerate(trees.value):
-                shards, dealt = tree.deal(values)
+                shards, dealt = deal_to_shards(tree, values)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(shards * 2 + number), pa.array(dealt.view(np.int64))], ["shard", "fingerprint"]
                 )

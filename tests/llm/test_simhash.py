@@ -82,7 +82,7 @@ def test_every_close_pair_meets_in_a_shard(dense, monkeypatch):
     prints = np.unique(np.concatenate(prints))
     met = set()
     for half in simhash.HALVES:
-        shards, dealt = simhash.ShardTree(prints, len(prints), half, 1, 3).deal(prints)
+        shards, dealt = simhash.deal_to_shards(simhash.shard_tree(prints, len(prints), half, 3), prints)
         for shard in np.unique(shards):
             here = dealt[shards == shard]
             i, j = np.nonzero(np.bitwise_count(here[:, None] ^ here[None, :]) <= 3)
