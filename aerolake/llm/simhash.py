@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm.components import connected_components
+from aerolake.sources.sizing import broadcast_if_small
 from aerolake.sources.storage import cut_lineage
 from aerolake.sources.tables import read_table
 
@@ -235,9 +236,13 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Of rows that share an id, one stays.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, **search)
-    keep = groups.where(F.col("id") == F.col("component_id")).select(F.col("id").alias("_kept_id")).distinct()
-    return docs.join(keep, docs[id_col] == keep["_kept_id"], "left_semi").dropDuplicates([id_col])
+    groups = cut_lineage(near_duplicate_groups(docs, id_col, text_col, **search))
+    # The texts themselves are only shuffled if very many ids are left out.
+    left_out = broadcast_if_small(groups.where("id != component_id").select(F.col("id").alias(id_col)).distinct())
+    repeated = broadcast_if_small(groups.groupBy(F.col("id").alias(id_col)).count().where("count > 1").select(id_col))
+    kept = docs.join(left_out, id_col, "left_anti")
+    once = kept.join(repeated, id_col, "left_anti")
+    return once.union(kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col])).select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -65,6 +65,7 @@ def test_groups_match_brute_force(spark):
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (2, "a b c d")], "doc_id long, text string")
     assert sorted((r["id"], r["component_id"]) for r in simhash.near_duplicate_groups(docs).collect()) == [(1, 1), (1, 1), (2, 1)]
+    assert [r["doc_id"] for r in simhash.one_per_group(docs).collect()] == [1]
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
