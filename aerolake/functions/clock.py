@@ -1,4 +1,4 @@
-"""Scheduled clock times written as HHMM numbers (905 is 09:05, 2400 is midnight)."""
+"""Scheduled clock times written as HHMM numbers (905 is 09:05, 2400 is the end of the day)."""
 
 from __future__ import annotations
 
@@ -7,27 +7,15 @@ from pyspark.sql import functions as F
 
 
 def hhmm_to_clock(c: Column) -> Column:
-    """``HH:MM`` text with both parts padded to two digits; 2400 stays '24:00'.
+    """``HH:MM`` text, each part with two digits or more; the number's digits are never corrected or cut."""
+    return F.when(c.isNotNull(), F.format_string("%02d:%02d", F.floor(c / 100), (c % 100).cast("long")))
 
-    Out-of-range minutes are not corrected: 1275 gives '12:75'.
-    """
-    hours = F.floor(c / 100).cast("long")
-    minutes = (c % 100).cast("long")
-    return F.when(
-        c.isNotNull(),
-        F.concat(F.lpad(hours.cast("string"), 2, "0"), F.lit(":"), F.lpad(minutes.cast("string"), 2, "0")),
-    )
 
-
-def _minutes(c: Column) -> Column:
-    return (F.floor(c / 100) * 60 + c % 100).cast("int")
+def hhmm_to_minutes(c: Column) -> Column:
+    """Minutes after midnight; 2400 gives 1440. An hour takes up 100 in the number but 60 minutes."""
+    return (c - 40 * F.floor(c / 100)).cast("int")
 
 
 def hhmm_to_minutes_safe(c: Column) -> Column:
-    """Minutes after midnight with 2400 read as 0."""
-    return F.when(c.isNull(), None).when(c == 2400, F.lit(0)).otherwise(_minutes(c))
-
-
-def hhmm_to_minutes(c: Column) -> Column:
-    """Minutes after midnight with 2400 read as 1440, the end of the day."""
-    return F.when(c.isNull(), None).when(c == 2400, F.lit(1440)).otherwise(_minutes(c))
+    """Minutes after midnight within one day: 2400 gives 0."""
+    return hhmm_to_minutes(F.when(c != 2400, c).when(c == 2400, 0))

@@ -69,3 +69,13 @@ def duplicate_keys(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("source_file").alias("files"))
         .filter(F.col("copies") >= 2)
     )
+
+
+def latest_report(df: DataFrame, newest_first: list[str], keys: list[str] | None = None) -> DataFrame:
+    """One row per flight key: the one with the greatest values in ``newest_first``, in that order, nulls last.
+
+    With the file name first, the last file that reports a flight wins over earlier
+    reports and repeated lines. As above, tasks send one row per key.
+    """
+    order = Window.partitionBy(*(keys or FLIGHT_KEY)).orderBy(*[F.col(c).desc_nulls_last() for c in newest_first])
+    return df.withColumn("_place", F.row_number().over(order)).where("_place = 1").drop("_place")

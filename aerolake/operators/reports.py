@@ -86,10 +86,11 @@ def tail_rotation_delay(flights: DataFrame) -> DataFrame:
     departure, then by flight number, route, file, carrier and the measures
     read, so the order is total and the result does not depend on the engine. A leg with an earlier leg
     that day counts in ``linked_legs``; ``after_late_legs`` are those whose
-    previous leg arrived 15 or more minutes late (cancelled previous legs are
-    not late). The window holds one aircraft-day, a handful of legs. Legs
-    without tail number or date cannot be linked: they bypass the window (so
-    they never pile up in one partition) and count only in ``legs``.
+    previous leg arrived 15 or more minutes late. ``flights`` holds each flight
+    once; a repeated line would follow itself. The window holds one
+    aircraft-day, a handful of legs. Cancelled legs, which no aircraft flew, and
+    legs without tail number or date are in no chain: they bypass the window
+    (so they never pile up in one partition) and count only in ``legs``.
     """
     tail, day = F.col("Tail_Number"), F.col("FlightDate")
     order = Window.partitionBy("Tail_Number", "FlightDate").orderBy(
@@ -99,13 +100,12 @@ def tail_rotation_delay(flights: DataFrame) -> DataFrame:
         F.col("Dest").asc_nulls_last(),
         "source_file",
         F.col("airline_code").asc_nulls_last(),
-        F.col("is_cancelled"),
         F.col("ArrDelayMinutes").asc_nulls_last(),
         F.col("DepDelayMinutes").asc_nulls_last(),
     )
     legs = flights.withColumn("_dep_minutes", hhmm_to_minutes_safe(F.col("CRSDepTime")))
-    linkable = tail.isNotNull() & day.isNotNull()
-    prev_late = F.lag(~F.col("is_cancelled") & (F.col("ArrDelayMinutes") >= 15)).over(order)
+    linkable = tail.isNotNull() & day.isNotNull() & ~F.col("is_cancelled")
+    prev_late = F.lag(F.col("ArrDelayMinutes") >= 15).over(order)
     chained = legs.filter(linkable).withColumns(
         {"_linked": F.lag(F.lit(1)).over(order).isNotNull(), "_prev_late": F.coalesce(prev_late, F.lit(False))}
     )

@@ -50,7 +50,7 @@ def land_files(rows: DataFrame, dst: str) -> tuple[DataFrame, DataFrame]:
         .hint("rebalance", "year", "month")
         .write.mode("overwrite")
         .partitionBy("year", "month")
-        .option("header", True)
+        .options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(dst)
     )
     skipped = (

@@ -14,7 +14,6 @@ from aerolake.operators.strict import offending_values
 from aerolake.schemas import BRONZE_COLUMNS, FLIGHT_KEY, GOLD_TABLES, SILVER_COLUMNS
 from aerolake.sources.files import scan_flights_csv
 from aerolake.sources.sinks import bind_by_name, write_overwrite, write_partitioned
-from aerolake.sources.sizing import spread_rows
 from aerolake.sources.storage import cut_lineage, table_path
 from aerolake.sources.tables import airport_records, ontime_raw
 
@@ -23,15 +22,16 @@ def build_bronze(spark: SparkSession, csv_tree: str, dst: str) -> DataFrame:
     """Read the whole ``year=/month=`` CSV tree as text and store it unchanged as Bronze.
 
     Bronze is partitioned by the folder year and month and replaces the
-    previous table. Returns the stored rows in file column order.
+    previous table. Returns the stored rows, known fields first.
     """
-    write_partitioned(scan_flights_csv(spark, csv_tree), dst, ["year", "month"])
-    return read_layer(spark, dst, BRONZE_COLUMNS)
+    rows = scan_flights_csv(spark, csv_tree)
+    write_partitioned(rows, dst, ["year", "month"])
+    return read_layer(spark, dst, rows.columns)
 
 
 def read_layer(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a partitioned layer back with its columns in their documented order."""
-    return spark.read.parquet(path).select(*columns)
+    return spark.read.parquet(path).select(*[f"`{c}`" for c in columns])
 
 
 def build_silver(
@@ -45,7 +45,9 @@ def build_silver(
     """
     write_overwrite(airports, airports_path)
     stored_airports = one_per_iata(spark.read.parquet(airports_path))
-    write_partitioned(silver.silver_rows(spread_rows(bronze), stored_airports), silver_path, ["year", "month"])
+    # Spread the narrow text rows, not the wide typed ones: one shuffle serves both the typing and the files.
+    months = ["year", "month"]
+    write_partitioned(silver.silver_rows(bronze.hint("rebalance", *months), stored_airports), silver_path, months, rebalance=False)
     write_overwrite(duplicates.duplicate_keys(bronze.select(*FLIGHT_KEY, "source_file")), checks_path)
     counts = spark.read.parquet(silver_path).groupBy("year", "month").agg(F.count(F.lit(1)).alias("silver_rows"))
     return cut_lineage(counts)
@@ -109,7 +111,7 @@ def gold_build(spark: SparkSession, root: str) -> DataFrame:
     is stored in the checkpoint folder, and every aggregation scans that copy
     instead of parsing the raw text again.
     """
-    typed = cut_lineage(kpi_input(spread_rows(ontime_raw(spark, root))).select(*GOLD_INPUT_COLUMNS))
+    typed = cut_lineage(kpi_input(ontime_raw(spark, root)).select(*GOLD_INPUT_COLUMNS))
     airports = one_per_iata(airport_records(spark, root))
     return build_gold(spark, typed, airports, table_path(spark, "gold"))
 
@@ -147,7 +149,7 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per flight year: Silver rows, flights in the route KPIs, departures in the airport KPIs."""
-    flights = kpi_input(spread_rows(ontime_raw(spark, root)))
+    flights = kpi_input(ontime_raw(spark, root))
     airports = one_per_iata(airport_records(spark, root))
     per_year = flights.groupBy(F.col("flight_year").cast("long").alias("flight_year")).agg(
         F.count(F.lit(1)).alias("silver_rows")

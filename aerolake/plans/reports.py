@@ -5,35 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators import reports
+from aerolake.operators.duplicates import latest_report
 from aerolake.operators.features import flight_features, kpi_input, typed_columns
 from aerolake.schemas import TYPED_COLUMNS
-from aerolake.sources.sizing import spread_rows
 from aerolake.sources.tables import ontime_raw
 
 
 def route_delay_leaders(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
     """The ten routes of each year with the highest average arrival delay."""
-    return reports.route_delay_leaders(kpi_input(spread_rows(ontime_raw(spark, root))), top)
+    return reports.route_delay_leaders(kpi_input(ontime_raw(spark, root)), top)
 
 
 def airline_on_time_rank(spark: SparkSession, root: str) -> DataFrame:
     """Airlines ranked each month by on-time share."""
-    return reports.airline_on_time_rank(kpi_input(spread_rows(ontime_raw(spark, root))))
+    return reports.airline_on_time_rank(kpi_input(ontime_raw(spark, root)))
 
 
 def hub_departure_share(spark: SparkSession, root: str) -> DataFrame:
     """Each origin airport's departures and share of the month's departures."""
-    return reports.hub_departure_share(kpi_input(spread_rows(ontime_raw(spark, root))))
+    return reports.hub_departure_share(kpi_input(ontime_raw(spark, root)))
 
 
 def departure_hour_delay_profile(spark: SparkSession, root: str) -> DataFrame:
     """Arrival delay and delayed share by carrier and scheduled departure hour."""
-    return reports.departure_hour_delay_profile(kpi_input(spread_rows(ontime_raw(spark, root))))
+    return reports.departure_hour_delay_profile(kpi_input(ontime_raw(spark, root)))
 
 
 def tail_rotation_delay(spark: SparkSession, root: str) -> DataFrame:
     """Delay carried between consecutive same-day legs of one aircraft, per carrier and month."""
     typed = typed_columns()
-    raw = spread_rows(ontime_raw(spark, root))
+    measures = ["CRSDepTime", "Tail_Number", "IATA_CODE_Reporting_Airline", "Cancelled", "ArrDelayMinutes", "DepDelayMinutes"]
+    raw = latest_report(ontime_raw(spark, root), ["source_file", *measures])
     flights = flight_features(raw.select(*[typed[c].alias(c) for c in TYPED_COLUMNS], "source_file"))
     return reports.tail_rotation_delay(flights)

@@ -8,6 +8,7 @@ of lines, then parsed by Spark's CSV parser (``from_csv``) on the JVM side.
 
 from __future__ import annotations
 
+import csv
 import io
 import re
 import zipfile
@@ -24,10 +25,22 @@ def scan_zipped_csv(spark: SparkSession, path: str, glob: str = "*.zip") -> Data
     """Flight rows of the first CSV member of every archive under ``path``.
 
     ``source_file`` is the archive's path below ``path`` with ``.zip`` replaced
-    by ``.csv``, the name the extracted file is given. Fields stay text.
+    by ``.csv``, the name the extracted file is given. Fields stay text and are
+    bound by the header, which has to be the same in all archives; known fields
+    come first, others after them. Without archives the known fields are empty.
     """
     batch_lines = LINES_PER_BATCH
 
+    def first_header(batches):
+        for pdf in batches:
+            for content in pdf["content"]:
+                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                    for name in archive.namelist():
+                        if name.lower().endswith(".csv"):
+                            with archive.open(name) as raw:
+                                yield pd.DataFrame({"header": [raw.readline().decode("utf-8-sig").rstrip("\r\n")]})
+                            break
+
     def first_csv_lines(batches):
         # Defined here so it travels to the Python workers with the query.
         for pdf in batches:
@@ -38,7 +51,9 @@ def scan_zipped_csv(spark: SparkSession, path: str, glob: str = "*.zip") -> Data
                         continue
                     with archive.open(members[0]) as raw:
                         text = io.TextIOWrapper(raw, encoding="utf-8", newline="")
-                        next(text, None)
+                        found = next(text, "").lstrip("\ufeff").rstrip("\r\n")
+                        if found != header:
+                            raise ValueError(f"{archive_path} has another header than the other archives")
                         chunk = []
                         for line in text:
                             chunk.append(line.rstrip("\r\n"))
@@ -51,8 +66,12 @@ def scan_zipped_csv(spark: SparkSession, path: str, glob: str = "*.zip") -> Data
     archives = (
         spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", glob).load(path)
     )
+    first = archives.select("content").mapInPandas(first_header, "header string").first()
+    header = first["header"] if first else ",".join(CSV_FIELDS)
+    fields = [name or f"_c{i}" for i, name in enumerate(next(csv.reader([header])))]
     lines = archives.select("path", "content").mapInPandas(first_csv_lines, "archive string, line string")
-    schema = ", ".join(f"`{c}` string" for c in CSV_FIELDS)
+    # Fields are named by place: names that differ in case only, as Year and year, would clash.
+    schema = ", ".join(f"_{i} string" for i in range(len(fields)))
     full = F.url_decode(F.col("archive"))
     below_root = F.regexp_extract(full, re.escape(path.removeprefix("file:").rstrip("/")) + "/(.*)$", 1)
     relative = F.when(below_root != "", below_root).otherwise(full)
@@ -60,4 +79,6 @@ def scan_zipped_csv(spark: SparkSession, path: str, glob: str = "*.zip") -> Data
         F.regexp_replace(relative, r"\.zip$", ".csv").alias("source_file"),
         F.from_csv(F.col("line"), schema, {"escape": '"'}).alias("r"),
     )
-    return parsed.select(*[F.col("r." + c).alias(c) for c in CSV_FIELDS], "source_file")
+    places = {name: F.col(f"r._{i}") for i, name in enumerate(fields)}
+    names = [*CSV_FIELDS, *[c for c in fields if c not in CSV_FIELDS]]
+    return parsed.select(*[places.get(c, F.lit(None).cast("string")).alias(c) for c in names], "source_file")

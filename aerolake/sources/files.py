@@ -30,11 +30,14 @@ def scan_flights_csv(spark: SparkSession, path: str) -> DataFrame:
 
     No type is inferred: every field stays text. ``year`` and ``month`` come
     from the folder names (as integers; they replace same-named CSV fields)
-    and ``source_file`` names the file each row came from.
+    and ``source_file`` names the file each row came from, unless the files
+    have such a field themselves. Fields beyond the known ones follow them.
     """
     df = spark.read.option("header", True).option("escape", '"').option("basePath", path).csv(path)
     path_col = F.url_decode(F.col("_metadata.file_path"))
-    return df.withColumn("source_file", source_file_from_path(path_col)).select(*BRONZE_COLUMNS)
+    if "source_file" not in df.columns:
+        df = df.withColumn("source_file", source_file_from_path(path_col))
+    return df.select(*BRONZE_COLUMNS, *[f"`{c}`" for c in df.columns if c not in BRONZE_COLUMNS])
 
 
 def scan_csv_strict(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

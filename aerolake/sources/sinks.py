@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerolake.sources.storage import cut_lineage
+
 
 def write_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the table at ``path`` with ``df``."""
     df.write.mode("overwrite").format(fmt).save(path)
 
 
-def write_partitioned(df: DataFrame, path: str, cols: list[str], fmt: str = "parquet") -> None:
+def write_partitioned(
+    df: DataFrame, path: str, cols: list[str], fmt: str = "parquet", rebalance: bool = True
+) -> None:
     """Replace the whole table at ``path``, schema included, partitioned by ``cols``.
 
     A rebalance on the partition columns lets adaptive execution cut a large
     month into several similar-sized files instead of one task per month or
-    one file per task and month.
+    one file per task and month. Rows that were rebalanced before can skip it.
     """
     (
-        df.hint("rebalance", *cols)
+        (df.hint("rebalance", *cols) if rebalance else df)
         .write.mode("overwrite")
-        .option("overwriteSchema", "true")
         .partitionBy(*cols)
         .format(fmt)
         .save(path)
@@ -62,22 +66,28 @@ def load_by_name(
     schema: T.StructType,
     load_log: str | None = None,
 ) -> DataFrame:
-    """Append the Parquet files under ``source`` to the table at ``target``, bound by name.
+    """Append the Parquet files under ``source`` that ``target`` has not taken in yet, bound by name.
 
-    When ``load_log`` is given, one row per loaded source file (its path and row
-    count) is appended there, so a later run can tell what was already taken in.
+    One row per loaded source file (its path and row count) is appended to
+    ``load_log``, by default a folder inside the target that table reads skip.
+    Files listed there are left out, so loading the same source again adds nothing.
     """
+    load_log = load_log or f"{target}/_load_log"
     files = spark.read.parquet(source).withColumn("_source_path", F.col("_metadata.file_path"))
-    bound = bind_by_name(files, schema)
-    bound.write.mode("append").parquet(target)
-    if load_log is not None:
-        (
-            files.groupBy("_source_path")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.col("_source_path").alias("path"), "rows", F.current_timestamp().alias("loaded_at"))
-            .write.mode("append")
-            .parquet(load_log)
-        )
+    try:
+        loaded = spark.read.parquet(load_log).select(F.col("path").alias("_source_path")).distinct()
+    except AnalysisException:
+        pass  # nothing was loaded before
+    else:
+        files = files.join(cut_lineage(loaded), "_source_path", "left_anti")
+    taken = cut_lineage(
+        files.groupBy("_source_path")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.col("_source_path").alias("path"), "rows", F.current_timestamp().alias("loaded_at"))
+    )
+    if not taken.isEmpty():
+        bind_by_name(files, schema).write.mode("append").parquet(target)
+        taken.write.mode("append").parquet(load_log)
     return spark.read.schema(schema).parquet(target)
 
 

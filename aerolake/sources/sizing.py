@@ -16,18 +16,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     """Mark ``df`` for broadcast only after counting at most ``max_rows + 1`` of its rows."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def spread_rows(df: DataFrame) -> DataFrame:
-    """Spread rows over every core before heavy per-row work when the scan yields too few splits.
-
-    A table stored as a few large row groups is read by a few tasks; wide
-    row-wise projections (typing and deriving dozens of columns) then run on
-    a few cores. When the scan has fewer splits than the cluster's default
-    parallelism, rows are repartitioned round-robin; a large table already
-    arrives in many splits and is left as it is.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

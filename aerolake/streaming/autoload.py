@@ -15,19 +15,38 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from aerolake.schemas import BRONZE_COLUMNS
-from aerolake.sources.files import raw_csv_schema, source_file_from_path
+from aerolake.schemas import BRONZE_COLUMNS, CSV_FIELDS
+from aerolake.sources.files import source_file_from_path
 from aerolake.sources.sinks import bind_by_name
 
 
 def raw_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Monthly CSVs under a ``year=/month=`` landing tree as a stream of Bronze rows."""
-    reader = spark.readStream.schema(raw_csv_schema()).option("header", True).option("escape", '"')
+    """Monthly CSVs under a ``year=/month=`` landing tree as a stream of Bronze rows.
+
+    A stream binds fields by position, so they are taken in the order of the header that
+    the files present at the start have, or in the known order while there is none. Folder
+    year and month come from the path, which leaves same-named fields in the files alone.
+    """
+    fields = landed_header(spark, landing) or CSV_FIELDS
+    schema = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(fields))])
+    reader = spark.readStream.schema(schema).options(header=True, escape='"', recursiveFileLookup=True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.csv(landing)
     path = F.url_decode(F.col("_metadata.file_path"))
-    return stream.withColumn("source_file", source_file_from_path(path)).select(*BRONZE_COLUMNS)
+    places = {name: F.col(f"_{i}") for i, name in enumerate(fields)}
+    places |= {part: F.regexp_extract(path, f"/{part}=([0-9]+)/", 1).cast("int") for part in ("year", "month")}
+    places["source_file"] = source_file_from_path(path)
+    extra = [c for c in fields if c not in BRONZE_COLUMNS and c.lower() not in ("year", "month")]
+    return stream.select(*[places.get(c, F.lit(None).cast("string")).alias(c) for c in [*BRONZE_COLUMNS, *extra]])
+
+
+def landed_header(spark: SparkSession, landing: str) -> list[str]:
+    """The header fields of the files under ``landing``; empty while there are none."""
+    try:
+        return spark.read.options(header=True, escape='"', recursiveFileLookup=True).csv(landing).columns
+    except AnalysisException:
+        return []
 
 
 def start_raw_autoload(
@@ -95,7 +114,7 @@ class GenerationalLoader:
     rewritten and :meth:`sync` starts a new generation: a fresh target folder
     and a fresh checkpoint, loaded from the rewritten folder. Readers use
     :attr:`target` (the current generation); older generations are left for the
-    operator to drop.
+    operator to drop. A new loader goes on with the newest generation stored.
     """
 
     def __init__(self, spark: SparkSession, source: str, root: str, schema: T.StructType):
@@ -104,6 +123,8 @@ class GenerationalLoader:
         self.root = root.rstrip("/")
         self.schema = schema
         self.generation = 0
+        while self._recorded(self.generation + 1) is not None:
+            self.generation += 1
 
     @property
     def target(self) -> str:
@@ -113,9 +134,15 @@ class GenerationalLoader:
     def checkpoint(self) -> str:
         return f"{self.root}/generation={self.generation:04d}/_checkpoint"
 
-    @property
-    def manifest(self) -> str:
-        return f"{self.root}/generation={self.generation:04d}/_manifest"
+    def _manifest(self, generation: int) -> str:
+        return f"{self.root}/generation={generation:04d}/_manifest"
+
+    def _recorded(self, generation: int) -> DataFrame | None:
+        """The Gold files that loads of a generation saw; None if there is no such generation."""
+        try:
+            return self.spark.read.parquet(self._manifest(generation))
+        except AnalysisException:
+            return None
 
     def _listing(self) -> DataFrame:
         from aerolake.sources.files import list_files
@@ -124,15 +151,12 @@ class GenerationalLoader:
 
     def _rewritten(self) -> bool:
         """True when a Gold file recorded by an earlier load of this generation no longer exists."""
-        try:
-            seen = self.spark.read.parquet(self.manifest)
-        except AnalysisException:
-            return False
-        return not seen.join(self._listing(), "path", "left_anti").isEmpty()
+        seen = self._recorded(self.generation)
+        return seen is not None and not seen.join(self._listing(), "path", "left_anti").isEmpty()
 
     def load(self) -> DataFrame:
         """Take every Gold file not yet loaded into the current generation; return the table."""
-        self._listing().write.mode("append").parquet(self.manifest)
+        self._listing().write.mode("append").parquet(self._manifest(self.generation))
         run_until_done(start_table_autoload(self.spark, self.source, self.target, self.checkpoint, self.schema))
         return self.spark.read.schema(self.schema).parquet(self.target)
 

@@ -31,7 +31,7 @@ def test_flight_date_only_iso_real_dates(spark):
 
 
 def test_clock_text_and_minutes(spark):
-    df = spark.createDataFrame([(5,), (905,), (2359,), (2400,), (None,), (1275,)], "v int")
+    df = spark.createDataFrame([(5,), (905,), (2359,), (2400,), (None,), (1275,), (12345,)], "v int")
     v = F.col("v")
     rows = df.select(clock.hhmm_to_clock(v), clock.hhmm_to_minutes_safe(v), clock.hhmm_to_minutes(v)).collect()
     assert [tuple(r) for r in rows] == [
@@ -41,6 +41,7 @@ def test_clock_text_and_minutes(spark):
         ("24:00", 0, 1440),
         (None, None, None),
         ("12:75", 795, 795),
+        ("123:45", 7425, 7425),
     ]
 
 

@@ -77,6 +77,12 @@ def test_gold_loader_rebuilds_after_rewrite(spark, tmp_path):
     spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], schema).write.mode("overwrite").parquet(gold)
     assert loader.sync().count() == 3 and loader.generation == 1
     assert loader.sync().count() == 3 and loader.generation == 1
+    # A new loader for each run goes on where the last one stopped.
+    for rows in (1, 2, 3):
+        spark.createDataFrame([(i, "x") for i in range(rows)], schema).write.mode("overwrite").parquet(gold)
+        for _ in range(2):
+            fresh = autoload.GenerationalLoader(spark, gold, str(tmp_path / "wh"), schema)
+            assert fresh.sync().count() == rows and fresh.generation == 1 + rows
 
 
 def test_continuous_loader_takes_files_landing_while_it_runs(spark, odd_root, tmp_path):
