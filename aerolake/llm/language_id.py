@@ -23,6 +23,7 @@ UNDETERMINED = "und"
 #: Windows that are scored at once; bounds the memory that a very long text takes.
 CHUNK = 4096
 
+# Letters, and a few signs such as superscript digits that are told apart by isalpha().
 _LETTER = re.compile(r"[^\W\d_]")
 # Bytes that belong to letters: a-z, A-Z and everything beyond ASCII.
 _LETTERS = np.zeros(256, np.float32)
@@ -82,7 +83,7 @@ def predict_language(docs: DataFrame, model: byte_network.Model, names: list[str
 
             for i, text in enumerate(batch["text"]):
                 text = text.as_py()
-                if not names or text is None or not _LETTER.search(text):
+                if not names or text is None or not any(m[0].isalpha() for m in _LETTER.finditer(text)):
                     continue
                 windows = byte_network.cut(text.encode("utf-8", "replace"))
                 for at in range(0, len(windows), CHUNK):

@@ -34,7 +34,7 @@ def test_unseen_documents(spark, mid_root):
 def test_odd_rows(spark):
     # Texts made up for the test: two invented languages, texts without letters, and a very long one.
     rows = [(i, ("aba oba iba " if i % 2 else "xyx zyz wyw ") * 9, "one" if i % 2 else "two") for i in range(60)]
-    rows += [(100, None, "one"), (101, "", None), (102, "12 _ 3!", "two"), (None, "aba oba", None), (103, "xyx zyz " * 400_000, None)]
+    rows += [(100, None, "one"), (101, "", None), (102, "12 _ 3! ²", "two"), (None, "aba oba", None), (103, "xyx zyz " * 400_000, None)]
     rows += [(100, None, "one")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = language_id.identify_languages(docs).collect()
