@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,10 +45,14 @@ def write_gold_airline_months(flights: DataFrame, gold_path: str) -> None:
     write_partitions_dynamic(gold, gold_path, MONTH_KEYS)
 
 
-def _load_id(fresh: DataFrame) -> str:
-    """A name for one load, fixed by the set of new files it takes in."""
-    files = fresh.agg(F.sha2(F.concat_ws("\n", F.array_sort(F.collect_set("source_file"))), 256)).first()[0]
-    return files[:16]
+def _planned_loads(spark: SparkSession, lists: str, history: DataFrame) -> DataFrame | None:
+    """``load, source_file`` of loads that were begun but are not in the history; None if none ever was."""
+    try:
+        planned = spark.read.parquet(lists)
+    except AnalysisException:
+        return None
+    loaded = history.filter(F.col("target") == "bronze").select(F.col("path").alias("source_file")).distinct()
+    return cut_lineage(planned.join(loaded, "source_file", "left_anti").select(F.col("load").cast("string").alias("load"), "source_file"))
 
 
 def _step_done(spark: SparkSession, marker: str) -> bool:
@@ -78,18 +85,41 @@ def refresh_gold_airline(
        the flight month, not the folder. Only those Gold partitions are rewritten.
     4. The new files are recorded in the load history.
 
-    Each append is recorded by a marker under ``bronze_path/_loads/<load id>``,
-    the id being fixed by the set of new files, so a rerun after a failure
-    skips the appends already made; the Gold rewrite is safe to repeat. A run
-    with no new file writes nothing and leaves Gold unchanged. Returns the
-    refreshed Gold table.
+    The files of a load are listed under ``bronze_path/_loads`` before anything is
+    appended, and each append leaves a marker. A rerun after a failure first finishes
+    the listed load, skipping appends already made, and only then takes in files that
+    have arrived since; the Gold rewrite is safe to repeat. A run with no new file
+    writes nothing and leaves Gold unchanged. Returns the refreshed Gold table.
     """
-    history = spark.read.parquet(history_path)
-    fresh = cut_lineage(new_rows(incoming.select(*BRONZE_COLUMNS), history))
+    loads = f"{bronze_path}/_loads"
+    incoming = incoming.select(*BRONZE_COLUMNS)
+    stores = (airports, history_path, bronze_path, silver_path, gold_path)
+    begun = _planned_loads(spark, f"{loads}/files", spark.read.parquet(history_path))
+    for (load,) in begun.select("load").distinct().orderBy("load").collect() if begun is not None else []:
+        files = begun.where(F.col("load") == load).select("source_file")
+        _take_in(spark, incoming.join(files, "source_file", "left_semi"), f"{loads}/{load}", *stores)
+    fresh = new_rows(incoming, spark.read.parquet(history_path))
+    files = cut_lineage(fresh.select("source_file").distinct())
+    if not files.isEmpty():
+        load = f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        files.write.parquet(f"{loads}/files/load={load}")
+        _take_in(spark, fresh, f"{loads}/{load}", *stores)
+    return read_gold_airline(spark, gold_path)
+
+
+def _take_in(
+    spark: SparkSession,
+    rows: DataFrame,
+    markers: str,
+    airports: DataFrame,
+    history_path: str,
+    bronze_path: str,
+    silver_path: str,
+    gold_path: str,
+) -> None:
+    """Steps 2 to 4 for the rows of one load."""
+    fresh = cut_lineage(rows.select(*BRONZE_COLUMNS))
     touched = cut_lineage(touched_months(fresh))
-    if touched.isEmpty():
-        return read_gold_airline(spark, gold_path)
-    markers = f"{bronze_path}/_loads/{_load_id(fresh)}"
     if not _step_done(spark, f"{markers}/bronze"):
         fresh.write.mode("append").partitionBy("year", "month").parquet(bronze_path)
         _mark_step(spark, f"{markers}/bronze")
@@ -111,4 +141,3 @@ def refresh_gold_airline(
         .write.mode("append")
         .parquet(history_path)
     )
-    return read_gold_airline(spark, gold_path)

@@ -105,9 +105,11 @@ def test_refresh_rerun_after_partial_failure_adds_no_rows(spark, odd_root, tmp_p
     def fail(*args, **kwargs):
         raise RuntimeError("made-up failure after the appends")
 
+    # One more file arrives between the failure and the rerun.
+    late = refresh.new_rows(raw, history).agg(F.max("source_file")).first()[0]
     monkeypatch.setattr(refresh, "write_gold_airline_months", fail)
     try:
-        refresh.refresh_gold_airline(spark, raw, airports, p["history"], p["bronze"], p["silver"], p["gold"])
+        refresh.refresh_gold_airline(spark, raw.where(F.col("source_file") != late), airports, p["history"], p["bronze"], p["silver"], p["gold"])
     except RuntimeError:
         pass
     monkeypatch.undo()
