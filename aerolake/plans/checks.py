@@ -27,13 +27,11 @@ def quality_summary(spark: SparkSession, root: str) -> DataFrame:
 def corrupt_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rows without a flight number, each kept as one comma-joined record.
 
-    Both sides of the split are stored: the rows that go on and, apart, the
-    quarantined records; the stored quarantine is returned.
+    Only these records are stored; the rows that go on are the others of the table.
     """
-    good, bad = quality.split_corrupt(ontime_raw(spark, root))
+    _, bad = quality.split_corrupt(ontime_raw(spark, root))
     quarantine = table_path(spark, "quarantine", "flights_without_number")
     write_overwrite(bad, quarantine)
-    write_overwrite(good, table_path(spark, "quarantine", "flights_accepted"))
     return cut_lineage(spark.read.parquet(quarantine))
 
 

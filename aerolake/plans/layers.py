@@ -14,7 +14,7 @@ from aerolake.operators.strict import offending_values
 from aerolake.schemas import BRONZE_COLUMNS, FLIGHT_KEY, GOLD_TABLES, SILVER_COLUMNS
 from aerolake.sources.files import scan_flights_csv
 from aerolake.sources.sinks import bind_by_name, write_overwrite, write_partitioned
-from aerolake.sources.storage import cut_lineage, table_path
+from aerolake.sources.storage import cut_lineage, stored_copy, table_path
 from aerolake.sources.tables import airport_records, ontime_raw
 
 
@@ -104,14 +104,19 @@ GOLD_INPUT_COLUMNS = [
 ]
 
 
+def gold_columns(spark: SparkSession, root: str) -> DataFrame:
+    """What the KPI tables read of the raw rows, typed once and stored as Parquet."""
+    return stored_copy(kpi_input(ontime_raw(spark, root)).select(*GOLD_INPUT_COLUMNS), "gold-input")
+
+
 def gold_build(spark: SparkSession, root: str) -> DataFrame:
     """The four Gold KPI tables from the raw rows (standing for Silver), written as Parquet folders.
 
     The raw text is typed once: the narrow typed projection the four tables read
-    is stored in the checkpoint folder, and every aggregation scans that copy
-    instead of parsing the raw text again.
+    is stored as Parquet, and every aggregation scans the columns it needs of
+    that copy instead of parsing the raw text again.
     """
-    typed = cut_lineage(kpi_input(ontime_raw(spark, root)).select(*GOLD_INPUT_COLUMNS))
+    typed = gold_columns(spark, root)
     airports = one_per_iata(airport_records(spark, root))
     return build_gold(spark, typed, airports, table_path(spark, "gold"))
 
@@ -126,7 +131,7 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row and column counts of every layer, from raw rows to the Gold tables."""
     raw = ontime_raw(spark, root)
     airports = airport_records(spark, root)
-    flights = kpi_input(raw)
+    flights = gold_columns(spark, root)
     unique_airports = one_per_iata(airports)
     silver_df = silver.silver_rows(raw, unique_airports)
     parts = [
@@ -149,7 +154,7 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per flight year: Silver rows, flights in the route KPIs, departures in the airport KPIs."""
-    flights = kpi_input(ontime_raw(spark, root))
+    flights = gold_columns(spark, root)
     airports = one_per_iata(airport_records(spark, root))
     per_year = flights.groupBy(F.col("flight_year").cast("long").alias("flight_year")).agg(
         F.count(F.lit(1)).alias("silver_rows")

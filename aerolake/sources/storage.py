@@ -55,3 +55,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and return the stored copy."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored_copy(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh folder and read back, for results that several scans read in part."""
+    path = run_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
