@@ -48,11 +48,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     table gives an empty result. Each round is stored in the checkpoint folder,
     so a lost executor costs at most one round.
     """
-    ordered = edges.where("a is not null and b is not null").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    )
-    loops = ordered.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
-    stars = cut_lineage(ordered.where("a < b").distinct())
+    known = edges.where("a is not null and b is not null")
+    ordered = cut_lineage(known.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    loops = ordered.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("component"))
+    stars = ordered.where("a < b")
     seen = None
     for _ in range(max_rounds):
         state = stars.agg(
