@@ -19,7 +19,6 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
 #: The role whose texts a model learns to write.
