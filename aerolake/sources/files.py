@@ -14,17 +14,6 @@ def source_file_from_path(path: F.Column) -> F.Column:
     return F.regexp_extract(path, r"/month=[^/]+/(.*)$", 1)
 
 
-def raw_csv_schema() -> T.StructType:
-    """All CSV fields as text, with the folder partitions as integers."""
-    return T.StructType(
-        [
-            T.StructField(c, T.IntegerType() if c in ("year", "month") else T.StringType())
-            for c in BRONZE_COLUMNS
-            if c != "source_file"
-        ]
-    )
-
-
 def scan_flights_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a ``year=/month=`` tree of monthly CSVs as text, names taken from the header.
 
