@@ -200,10 +200,11 @@ def monthly_rank(gold_airline: DataFrame) -> DataFrame:
 def airline_month_scorecard(flights: DataFrame) -> DataFrame:
     """One row per airline and month combining distance, operations, median delay and cause shares.
 
-    Gold 1, the operations metrics and the median share their grouping, so they
-    are computed in one aggregation; the delay causes come from their own
-    filtered aggregation and are joined on (year, month, code) null-safely.
+    All measures come from one aggregation of the flights. The delay causes are those of
+    the carrier code, so their sums are totalled over the few rows that share it.
     """
+    delayed = ~F.col("is_cancelled") & (F.col("ArrDelayMinutes") > 0)
+    causes = {"_delayed": "ArrDelayMinutes", "_carrier": "CarrierDelay", "_late_aircraft": "LateAircraftDelay"}
     grouped = _airline_month_groups(flights).agg(
         r2(F.avg("Distance")).alias("avg_distance_travelled"),
         r2(F.sum("Distance")).alias("total_distance_travelled"),
@@ -211,21 +212,11 @@ def airline_month_scorecard(flights: DataFrame) -> DataFrame:
         F.sum("on_time_flight").alias("_on_time"),
         F.count_if("is_cancelled").alias("_cancelled"),
         F.percentile_approx("ArrDelayMinutes", 0.5, 10000).alias("is_medium_arrival_delay"),
+        *[F.sum(F.when(delayed, F.col(minutes))).alias(total) for total, minutes in causes.items()],
     )
-    causes = delay_causes(flights).select(
-        F.col("flight_year").alias("_y"),
-        F.col("flight_month").alias("_m"),
-        F.col("airline_code").alias("_c"),
-        "carrier_delay_percentage",
-        "late_aircraft_delay_percentage",
-    )
-    cond = (
-        grouped["flight_year"].eqNullSafe(causes["_y"])
-        & grouped["flight_month"].eqNullSafe(causes["_m"])
-        & grouped["airline_code"].eqNullSafe(causes["_c"])
-    )
-    joined = grouped.join(causes, cond, "left")
-    return joined.select(
+    of_code = Window.partitionBy("flight_year", "flight_month", "airline_code")
+    totals = grouped.withColumns({total: r2(F.sum(total).over(of_code)) for total in causes})
+    return totals.select(
         *AIRLINE_MONTH,
         "avg_distance_travelled",
         "total_distance_travelled",
@@ -234,6 +225,6 @@ def airline_month_scorecard(flights: DataFrame) -> DataFrame:
         percentage("_cancelled", "total_flights").alias("cancelled_flight_percentage"),
         "is_medium_arrival_delay",
         airline_name(F.col("airline_code")).alias("airline_name"),
-        "carrier_delay_percentage",
-        "late_aircraft_delay_percentage",
+        percentage("_carrier", "_delayed").alias("carrier_delay_percentage"),
+        percentage("_late_aircraft", "_delayed").alias("late_aircraft_delay_percentage"),
     )

@@ -7,12 +7,14 @@ partitions hold at most one row per route or airport of a period.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.clock import hhmm_to_minutes_safe
+from aerolake.functions.dates import season
 from aerolake.functions.numbers import percentage, r2
 from aerolake.operators import kpis
+from aerolake.schemas import FLIGHT_KEY
 
 
 def route_delay_leaders(flights: DataFrame, top: int = 10) -> DataFrame:
@@ -126,3 +128,87 @@ def tail_rotation_delay(flights: DataFrame) -> DataFrame:
         )
     )
     return out.withColumn("after_late_percentage", percentage("after_late_legs", "linked_legs"))
+
+
+def weather_delay_by_season(flights: DataFrame) -> DataFrame:
+    """Weather delay minutes of each origin airport and season, and the season's share of the airport's minutes.
+
+    Only flights that were flown and arrived late count towards the minutes; flights
+    without a date are left out.
+    """
+    late = ~F.col("is_cancelled") & (F.col("ArrDelayMinutes") > 0)
+    seasons = (
+        flights.where("FlightDate is not null")
+        .groupBy("origin_code", season(F.col("flight_month")).alias("season_weather"))
+        .agg(
+            F.count(F.lit(1)).alias("flights"),
+            F.coalesce(F.sum(F.when(late, F.col("WeatherDelay"))), F.lit(0.0)).alias("weather_delay_minutes"),
+        )
+    )
+    minutes, of_airport = F.col("weather_delay_minutes"), Window.partitionBy("origin_code")
+    return seasons.select(
+        "origin_code",
+        "season_weather",
+        "flights",
+        "weather_delay_minutes",
+        (minutes / F.col("flights")).alias("weather_minutes_per_flight"),
+        (F.try_divide(minutes, F.sum(minutes).over(of_airport)) * 100).alias("season_share_percentage"),
+    )
+
+
+def month_completeness(flights: DataFrame, listing: DataFrame) -> DataFrame:
+    """How much of each flight month was known by the number of months until its files arrived.
+
+    ``flights`` has a typed ``FlightDate`` and ``source_file``; ``listing`` has ``path`` and
+    ``modified_at``. A file arrives when it is first listed, in UTC. Flights without a date or
+    from files never listed are left out. Flights are counted per file and month before
+    anything is joined.
+    """
+    counted = (
+        flights.where("FlightDate is not null")
+        .groupBy("source_file", F.year("FlightDate").alias("flight_year"), F.month("FlightDate").alias("flight_month"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    arrived = F.date_from_unix_date(F.floor(F.unix_seconds(F.min("modified_at")) / 86400).cast("int"))
+    arrivals = listing.groupBy(F.col("path").alias("source_file")).agg(arrived.alias("arrived"))
+    age = (F.year("arrived") - F.col("flight_year")) * 12 + F.month("arrived") - F.col("flight_month")
+    ages = (
+        counted.join(arrivals, "source_file")
+        .groupBy("flight_year", "flight_month", age.alias("age_months"))
+        .agg(F.sum("rows").alias("rows_arrived"))
+    )
+    month = Window.partitionBy("flight_year", "flight_month")
+    known = F.sum("rows_arrived").over(month.orderBy("age_months"))
+    return ages.withColumn("rows_known", known).withColumn(
+        "known_percentage", F.col("rows_known") / F.sum("rows_arrived").over(month) * 100
+    )
+
+
+def monthly_restatements(flights: DataFrame) -> DataFrame:
+    """Average arrival delay per airline and month as first and as last reported, and the flights that changed.
+
+    ``flights`` holds the flight key as text, the folder ``year`` and ``month``, the typed
+    ``flight_date``, ``ArrDelayMinutes`` and ``is_cancelled``. A flight's report in a folder is
+    its lowest delay there; a cancelled flight has none. The earliest and the latest report
+    of a flight are both minima, so one aggregation finds them, with partial results before
+    the shuffle however often a flight is repeated.
+    """
+    folder = F.col("year") * 12 + F.col("month")
+    delay = F.when(~F.col("is_cancelled"), F.col("ArrDelayMinutes"))
+
+    def report(order: Column) -> Column:
+        return F.min(F.struct(order.alias("folder"), delay.isNull().alias("unknown"), delay.alias("delay")))
+
+    known = flights.where(F.col("flight_date").isNotNull()).dropna(subset=FLIGHT_KEY)
+    reports = known.groupBy(*FLIGHT_KEY, "flight_date").agg(report(folder).alias("first"), report(-folder).alias("last"))
+    return reports.groupBy(
+        F.year("flight_date").alias("flight_year"),
+        F.month("flight_date").alias("flight_month"),
+        F.col("Reporting_Airline").alias("reporting_airline"),
+    ).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count_if(F.col("first.folder") != -F.col("last.folder")).alias("flights_reported_again"),
+        F.count_if(~F.col("first.delay").eqNullSafe(F.col("last.delay"))).alias("flights_changed"),
+        F.avg("first.delay").alias("first_avg_arr_delay_minutes"),
+        F.avg("last.delay").alias("last_avg_arr_delay_minutes"),
+    )

@@ -128,15 +128,20 @@ def _count(df: DataFrame, layer: str, columns: int) -> DataFrame:
 
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Row and column counts of every layer, from raw rows to the Gold tables."""
+    """Row and column counts of every layer, from raw rows to the Gold tables.
+
+    Bronze keeps the raw rows as they are, so one count serves both.
+    """
     raw = ontime_raw(spark, root)
     airports = airport_records(spark, root)
     flights = gold_columns(spark, root)
     unique_airports = one_per_iata(airports)
     silver_df = silver.silver_rows(raw, unique_airports)
+    raw_layers = F.array(F.struct(F.lit("raw"), F.lit(len(raw.columns))), F.struct(F.lit("bronze"), F.lit(len(BRONZE_COLUMNS))))
     parts = [
-        _count(raw, "raw", len(raw.columns)),
-        _count(raw, "bronze", len(BRONZE_COLUMNS)),
+        raw.agg(F.count(F.lit(1)).alias("row_count"))
+        .select("row_count", F.inline(raw_layers).alias("layer", "column_count"))
+        .select("layer", "row_count", "column_count"),
         _count(silver_df, "silver", len(SILVER_COLUMNS)),
         _count(airports, "airports", len(airports.columns)),
         _count(us_airports(airports), "airports_us", len(airports.columns)),

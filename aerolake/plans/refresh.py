@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.operators import kpis, silver
@@ -15,7 +16,6 @@ from aerolake.operators.features import kpi_input
 from aerolake.plans.layers import gold_input
 from aerolake.schemas import BRONZE_COLUMNS, MONTHLY_AIRLINE_SCHEMA
 from aerolake.sources.sinks import bind_by_name, write_partitions_dynamic
-from aerolake.sources.sizing import broadcast_if_small
 from aerolake.sources.storage import cut_lineage
 
 MONTH_KEYS = ["flight_year", "flight_month"]
@@ -34,6 +34,19 @@ def touched_months(rows: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def rows_of_months(silver_rows: DataFrame, months: DataFrame) -> DataFrame:
+    """Silver rows flown in the listed months.
+
+    The months, a few dozen at most, become a filter that reaches the scan. A folder
+    month's files hold few flight months, so the scan passes over most files unread.
+    """
+    wanted = [
+        F.col("flight_year").eqNullSafe(F.lit(year).cast("int")) & F.col("flight_month").eqNullSafe(F.lit(month).cast("int"))
+        for year, month in months.collect()
+    ]
+    return silver_rows.where(reduce(Column.__or__, wanted, F.lit(False)))
+
+
 def read_gold_airline(spark: SparkSession, gold_path: str) -> DataFrame:
     """The monthly airline Gold table (stored partitioned by flight year and month)."""
     return bind_by_name(spark.read.parquet(gold_path), MONTHLY_AIRLINE_SCHEMA)
@@ -128,12 +141,7 @@ def _take_in(
             silver_path
         )
         _mark_step(spark, f"{markers}/silver")
-    months = broadcast_if_small(touched)
-    all_silver = gold_input(spark.read.parquet(silver_path))
-    cond = all_silver["flight_year"].cast("long").eqNullSafe(months["flight_year"]) & all_silver[
-        "flight_month"
-    ].cast("long").eqNullSafe(months["flight_month"])
-    write_gold_airline_months(all_silver.join(months, cond, "left_semi"), gold_path)
+    write_gold_airline_months(gold_input(rows_of_months(spark.read.parquet(silver_path), touched)), gold_path)
     (
         fresh.select(F.lit("bronze").alias("target"), F.col("source_file").alias("path"))
         .distinct()

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolake.operators import reports
+from aerolake.operators import network, profile, reports
 from aerolake.operators.duplicates import latest_report
-from aerolake.operators.features import flight_features, kpi_input, typed_columns
-from aerolake.schemas import TYPED_COLUMNS
-from aerolake.sources.tables import ontime_raw
+from aerolake.operators.features import flight_features, kpi_input, status_flags, typed_columns
+from aerolake.schemas import FLIGHT_KEY, TYPED_COLUMNS
+from aerolake.sources.tables import ontime_raw, read_table
 
 
 def route_delay_leaders(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
@@ -38,3 +38,38 @@ def tail_rotation_delay(spark: SparkSession, root: str) -> DataFrame:
     raw = latest_report(ontime_raw(spark, root), ["source_file", *measures])
     flights = flight_features(raw.select(*[typed[c].alias(c) for c in TYPED_COLUMNS], "source_file"))
     return reports.tail_rotation_delay(flights)
+
+
+def origin_weather_season_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Weather delay minutes per origin airport and season."""
+    return reports.weather_delay_by_season(kpi_input(ontime_raw(spark, root)))
+
+
+def month_completeness_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """How complete each flight month was, by months elapsed until its files arrived."""
+    flights = ontime_raw(spark, root).select(typed_columns()["FlightDate"].alias("FlightDate"), "source_file")
+    return reports.month_completeness(flights, read_table(spark, root, "landing_listing"))
+
+
+def monthly_restatement_report(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival delay per airline and month as first and as last reported."""
+    typed = typed_columns()
+    flights = ontime_raw(spark, root).select(
+        *FLIGHT_KEY,
+        "year",
+        "month",
+        typed["FlightDate"].alias("flight_date"),
+        typed["ArrDelayMinutes"].alias("ArrDelayMinutes"),
+        typed["Cancelled"].alias("Cancelled"),
+    )
+    return reports.monthly_restatements(flights.withColumn("is_cancelled", status_flags()["is_cancelled"]))
+
+
+def airport_network_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Each airport's weight in the network of flown routes."""
+    return network.airport_importance(kpi_input(ontime_raw(spark, root)))
+
+
+def bronze_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Filled and missing values, distinct values, range and longest text of every raw column."""
+    return profile.column_profile(ontime_raw(spark, root))

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
 
-Each file reads the input tables as views under their table names.
+Each file reads the input tables as views under their table names. ``WITH {flights}``
+stands for the typed flights of ``shared/flights.sql``, which most of them start from.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ _HERE = Path(__file__).parent
 
 def reference_sql(name: str) -> str:
     """The reference SQL named ``name`` (``<name>.sql`` in this folder)."""
-    return (_HERE / f"{name}.sql").read_text()
+    flights = (_HERE / "shared" / "flights.sql").read_text()
+    return (_HERE / f"{name}.sql").read_text().replace("WITH {flights}\n", flights)
 
 
 def available() -> list[str]:

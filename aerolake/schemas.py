@@ -158,6 +158,11 @@ AIRLINE_DIMENSION_SCHEMA = _ddl(
     "is_current boolean"
 )
 
+DATE_DIMENSION_SCHEMA = _ddl(
+    "full_date date, year_number int, month_number int, month_name string, day_of_week_number int, "
+    "day_of_week_name string, quarter_number int, weekend_flag boolean, season_weather string, year_month string"
+)
+
 # Gold folder name -> warehouse table name and schema.
 GOLD_TABLES = {
     "gold_airline": ("MONTHLY_AIRLINE_API", MONTHLY_AIRLINE_SCHEMA),
