@@ -33,8 +33,10 @@ from aerolake.sources.tables import read_table
 SEED = 42
 #: Shingles whose bits are counted at once; bounds the memory that a very long text takes.
 CHUNK = 1 << 16
-#: Fingerprints that a shard should hold.
+#: Fingerprints that are compared with each other directly.
 SHARD_ROWS = 4096
+#: Fingerprints that a task takes at most in one shard, where it deals them out again in memory.
+TASK_ROWS = 1 << 20
 #: Fingerprints looked at when the trees are laid out. The bound only moves the borders between shards.
 SAMPLE_ROWS = 50_000
 HALVES = (np.uint64(0xFFFFFFFF00000000), np.uint64(0x00000000FFFFFFFF))
@@ -81,10 +83,13 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return narrow.mapInArrow(convert, f"id {kind}, fingerprint long")
 
 
-def shard_tree(sample: np.ndarray, total: int, half: np.uint64, max_bits: int) -> list[tuple]:
+def shard_tree(
+    sample: np.ndarray, total: int, half: np.uint64, max_bits: int, block_rows: int = SHARD_ROWS
+) -> list[tuple]:
     """Nodes of a vantage-point tree that deals fingerprints to shards of about ``SHARD_ROWS``.
 
-    The tree measures distances on the bits of ``half`` and goes on with the other
+    Where the sample is too small for shards of that size, they stay larger. Fingerprints
+    too alike to be parted make one shard, in blocks of about ``block_rows``. The tree measures distances on the bits of ``half`` and goes on with the other
     half where fingerprints are alike in the first. Node 0 is the root. A node is
     ``("split", vantage, mask, radius, margin, inner, outer)``, ``("same", next)``
     or ``("shard", blocks)``.
@@ -95,9 +100,10 @@ def shard_tree(sample: np.ndarray, total: int, half: np.uint64, max_bits: int) -
     def grow(some: np.ndarray, mask: np.uint64, margin: int) -> int:
         here = len(nodes)
         rows = len(some) * scale
-        nodes.append(("shard", max(1, int(np.ceil(rows / (2 * SHARD_ROWS))))))
         if rows <= SHARD_ROWS or len(some) <= 16:
+            nodes.append(("shard", max(1, int(np.ceil(rows / TASK_ROWS)))))
             return here
+        nodes.append(("shard", max(1, int(np.ceil(rows / (2 * block_rows))))))
         choices = []
         for vantage in some[:: max(1, len(some) // 8)][:8]:
             far = np.bitwise_count((some ^ vantage) & mask).astype(np.int64)
@@ -173,6 +179,18 @@ def linked_within(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.nda
     return np.concatenate(roots or empty), np.concatenate(members or empty)
 
 
+def links_of_shard(prints: np.ndarray, half: np.uint64, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links as by ``linked_within``; a large shard is first dealt out again by a tree of its own."""
+    if len(prints) <= 4 * SHARD_ROWS:
+        return linked_within(prints, max_bits)
+    sample = np.random.default_rng(SEED).permutation(prints)[:SAMPLE_ROWS]
+    shards, dealt = deal_to_shards(shard_tree(sample, len(prints), half, max_bits, len(prints)), prints)
+    order = np.argsort(shards, kind="stable")
+    parts = np.split(dealt[order], np.flatnonzero(np.diff(shards[order])) + 1)
+    roots, members = zip(*[linked_within(part, max_bits) for part in parts])
+    return np.concatenate(roots), np.concatenate(members)
+
+
 def near_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     """``a, b``: links that join up all distinct fingerprints within ``max_bits`` of each other.
 
@@ -195,9 +213,9 @@ def near_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
                     [pa.array(shards * 2 + number), pa.array(dealt.view(np.int64))], ["shard", "fingerprint"]
                 )
 
-    def compare(shard: pa.Table) -> pa.Table:
+    def compare(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         values = shard["fingerprint"].to_numpy().view(np.uint64)
-        a, b = linked_within(values, max_bits)
+        a, b = links_of_shard(values, HALVES[key[0].as_py() % 2], max_bits)
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     return (

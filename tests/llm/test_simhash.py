@@ -90,3 +90,28 @@ def test_every_close_pair_meets_in_a_shard(dense, monkeypatch):
             met |= set(zip(here[i].tolist(), here[j].tolist()))
     i, j = np.nonzero(np.bitwise_count(prints[:, None] ^ prints[None, :]) <= 3)
     assert set(zip(prints[i].tolist(), prints[j].tolist())) == met
+
+
+def test_large_shard_is_dealt_again_without_losing_a_link(monkeypatch):
+    monkeypatch.setattr(simhash, "SHARD_ROWS", 64)
+    monkeypatch.setattr(simhash, "SAMPLE_ROWS", 500)
+    rng = np.random.default_rng(8)
+    base = rng.integers(0, 2**63, 3000, dtype=np.uint64)
+    prints = np.unique(np.concatenate([base, base[:300] ^ np.uint64(0b111), base[:100] ^ (np.uint64(1) << np.uint64(40))]))
+    found = set()
+    for half in simhash.HALVES:
+        a, b = simhash.links_of_shard(prints, half, 3)
+        assert (np.bitwise_count(a ^ b) <= 6).all()
+        found |= {frozenset(pair) for pair in zip(a.tolist(), b.tolist())}
+    groups = {p: p for p in prints.tolist()}
+
+    def root(p):
+        while groups[p] != p:
+            p = groups[p]
+        return p
+
+    for a, b in found:
+        groups[root(a)] = root(b)
+    i, j = np.nonzero(np.bitwise_count(prints[:, None] ^ prints[None, :]) <= 3)
+    assert all(root(a) == root(b) for a, b in zip(prints[i].tolist(), prints[j].tolist()))
+    assert len({root(p) for p in groups}) == 3000
