@@ -169,11 +169,20 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                     # The payload itself holds what parts two records.
                     parts += [BETWEEN.encode(), piece]
                     missing -= len(BETWEEN) + len(piece)
-                    continue
-                if head is not None:
-                    rows.append(row(file, head, b"".join(parts)))
-                file, (head, _, content) = name, piece.partition(b"\r\n\r\n")
-                parts, missing = [content], stated_length(head) - len(content)
+                else:
+                    if head is not None:
+                        rows.append(row(file, head, b"".join(parts)))
+                    file, (head, _, content) = name, piece.partition(b"\r\n\r\n")
+                    parts, missing = [content], stated_length(head) - len(content)
+                while missing < 0:
+                    # The text source overlooks a separator after a line break where its read buffer ends between them.
+                    content = b"".join(parts)
+                    end = content.find(BETWEEN.encode(), len(content) + missing)
+                    if end < 0:
+                        break
+                    rows.append(row(file, head, content[:end]))
+                    head, _, content = content[end + len(BETWEEN) :].partition(b"\r\n\r\n")
+                    parts, missing = [content], stated_length(head) - len(content)
             yield pa.RecordBatch.from_pylist(rows, schema)
         if head is not None:
             yield pa.RecordBatch.from_pylist([row(file, head, b"".join(parts))], schema)

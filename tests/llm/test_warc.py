@@ -54,6 +54,21 @@ def test_foreign_archives(spark, tmp_path):
     assert rows["<t>"]["capture"]["complete"] is False
 
 
+def test_record_ends_at_every_place_around_the_end_of_a_read_buffer(spark, tmp_path):
+    def record(name, content):
+        return b"WARC/1.1\r\nWARC-Type: request\r\nWARC-Record-ID: %s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (name, len(content), content)
+
+    os.makedirs(tmp_path / "d")
+    for shift in range(24):
+        around = len(record(b"<a>", b"x" * 10_000)) - 10_000
+        first = record(b"<a>", b"x" * (65_536 + 12 - shift - around - 4) + b"\r\n\r\n")
+        (tmp_path / "d" / f"{shift}.warc").write_bytes(first + record(b"<b>", b"GET /\r\n\r\n") + record(b"<c>", b""))
+    rows = warc.read_records(spark, str(tmp_path / "d")).collect()
+    assert sorted(r["record_id"] for r in rows) == ["<a>"] * 24 + ["<b>"] * 24 + ["<c>"] * 24
+    assert all(r["complete"] for r in rows)
+    assert {bytes(r["payload"]) for r in rows if r["record_id"] == "<b>"} == {b"GET /\r\n\r\n"}
+
+
 def test_no_captures(spark, tmp_path):
     empty = spark.createDataFrame([], "capture_id long, url string, payload string")
     warc.write_archives(empty, str(tmp_path / "c"))
