@@ -52,3 +52,12 @@ def test_hosts_that_link_to_blocked_hosts(spark):
     rows = [(1, "http://spam.net/", ""), (2, "http://farm.com/a", link), (3, "http://farm.com/a", link), (4, "http://fine.com/", "<a href='/net/'>")]
     pages = spark.createDataFrame(rows, "page_id int, url string, html string")
     assert {r["page_id"]: r["verdict"] for r in ut.judge_urls(pages).collect()} == {1: "block", 2: "block", 3: "block", 4: "allow"}
+
+
+def test_many_hosts_that_link_to_one_blocked_host(spark):
+    rows = [(0, "http://spam.net/", "")] + [(i, f"http://farm{i}.com/", "<a href='http://spam.net/'>") for i in range(1, 41)]
+    links = "".join(f"<a href='http://site{i}.com/'>" for i in range(9))
+    rows.append((41, "http://guide.com/", links + "<a href='http://spam.net/'>"))
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    got = {r["page_id"]: r["verdict"] for r in ut.judge_urls(pages).collect()}
+    assert got == {i: "block" for i in range(41)} | {41: "allow"}
