@@ -27,15 +27,15 @@ ROUNDS = 10
 _GAP = r"[^\w\n]{0,8}"
 PATTERNS = {
     "credential": r"\bAKIA[0-9A-Z]{16}\b"
-    r"|\b(?i:password|passwd|secret|token|api_?key)\b\s{0,3}[=:]\s{0,3}\"?[^\s\"]{6,200}\"?"
-    r"|\b[0-9a-fA-F]{32,128}\b",
+    r"|\b\w*(?i:password|passwd|secret|token|api_?key)\b\s{0,3}[=:]\s{0,3}\"?[^\s\"]{6,}+\"?"
+    r"|\b[0-9a-fA-F]{32,}+\b",
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "date": r"(?<![\d./-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d?(?<cut>[./])\d\d?\k<cut>(?:19|20)\d\d)(?![/-]?\d)",
     "ssn": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
     "phone": rf"\+1{_GAP}\d{{3}}{_GAP}\d{{3}}{_GAP}\d{{4}}(?!\d)"
     r"|\+[2-9]\d{0,2}(?:[ ().-]{0,3}\d){8,12}(?!\d)"
-    r"|(?<![\d-])(?:\(\d{3}\) ?|\d{3}[-. ])\d{3}[-. ]\d{4}(?![\d-])",
+    r"|(?<![\d-])(?:1[-. ])?(?:\(\d{3}\) ?|\d{3}[-. ])\d{3}[-. ]\d{4}(?![\d-])",
     "card": r"(?<![\d.])(?:\d{13,19}|\d{4}(?<gap>[ -])(?:\d{4}\k<gap>\d{4}\k<gap>\d{4}|\d{6}\k<gap>\d{5}))(?!\d)",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
