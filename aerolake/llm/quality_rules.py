@@ -14,6 +14,8 @@ from aerolake.llm.text import WHITE_SPACE, let, words
 from aerolake.sources.tables import read_table
 
 SYMBOL = "[#*$%&|<>]"
+#: Letters of scripts that put no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}\u3000-\u303F\u30FC\uFF00-\uFF65]"
 #: Words in a run that counts as repeated when it is found again.
 RUN = 5
 
@@ -24,7 +26,7 @@ RULES: dict[str, str] = {
     "many_symbols": "100 * n_symbols > 5 * word_chars",
     "repeated_lines": "n_dup_lines >= 2 and 10 * n_dup_lines > 3 * n_lines",
     "mostly_capitals": "2 * n_capitals > word_chars",
-    "odd_word_length": "n_words > 0 and (word_chars < 2 * n_words or word_chars > 20 * n_words)",
+    "odd_word_length": "n_words > 0 and (word_chars < 2 * n_words or spaced_chars > 20 * n_spaced_words)",
 }
 
 #: Policies by version: the rules that a kept document must pass.
@@ -96,11 +98,19 @@ def ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
 
     Columns: ``id_col``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_lines``
     (with a word), ``n_dup_lines`` (equal to an earlier one), ``n_repeat_words``,
-    ``n_capitals`` (A-Z) and ``failed``. A null text has no words. Repeated rows
+    ``n_capitals`` (A-Z), ``n_spaced_words`` and ``spaced_chars`` (words and their length
+    without what is written in scripts that have no spaces) and ``failed``. A null text has no words. Repeated rows
     are judged one by one; an empty table gives no rows.
     """
     text = F.coalesce(F.col("_text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
+    spaced = F.when(
+        text.rlike(UNSPACED),
+        let(
+            words(F.regexp_replace(text, UNSPACED + "+", " ")),
+            lambda w: F.struct(F.size(w).alias("n"), F.char_length(F.array_join(w, "")).alias("chars")),
+        ),
+    )
     narrow = docs.select(F.col(id_col), F.col(text_col).alias("_text"))
     per_line = let(lines, lambda kept: F.struct(F.size(kept).alias("n"), F.size(F.array_distinct(kept)).alias("unlike")))
     measured = narrow.select(
@@ -114,6 +124,7 @@ def ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
             ),
         ).alias("_w"),
         per_line.alias("_l"),
+        spaced.alias("_s"),
         F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
         F.regexp_count(text, F.lit("[A-Z]")).cast("long").alias("n_capitals"),
     )
@@ -126,6 +137,8 @@ def ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
         (F.col("_l.n") - F.col("_l.unlike")).cast("long").alias("n_dup_lines"),
         F.col("_w.again").cast("long").alias("n_repeat_words"),
         "n_capitals",
+        F.coalesce("_s.n", "_w.n").cast("long").alias("n_spaced_words"),
+        F.coalesce("_s.chars", "_w.chars").cast("long").alias("spaced_chars"),
     )
     bits = [F.when(F.expr(rule), F.lit(1 << bit)).otherwise(F.lit(0)).cast("long") for bit, rule in enumerate(RULES.values())]
     failed = bits[0]

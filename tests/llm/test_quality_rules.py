@@ -47,6 +47,17 @@ def test_measurements(spark):
         assert (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"]) == plain_counts(text), i
 
 
+def test_word_length_where_scripts_have_no_spaces(spark):
+    lines = [f"第{i}天我们沿着河边慢慢走，看见许多鸟儿在水面上飞来飞去，大家都觉得非常高兴。" for i in range(12)]
+    thai = [f"วันที่{i}เราเดินเล่นริมแม่น้ำและเห็นนกมากมายบินอยู่เหนือผิวน้ำ" for i in range(12)]
+    texts = ["\n".join(lines), "\n".join(thai), "\n".join(line + "x" * 50 for line in lines), "x" * 50 + " y" * 1, ("x" * 30 + " ") * 12]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = rules.ledger(docs).orderBy("doc_id").collect()
+    bit = 1 << list(rules.RULES).index("odd_word_length")
+    assert [r["failed"] & bit != 0 for r in rows] == [False, False, True, True, True]
+    assert [r["failed"] for r in rows[:2]] == [0, 0]
+
+
 def test_policies_and_ablation(spark):
     plain = "ten quite common words make up this rather short text here"
     texts = [plain, plain, "too short", "### " + plain + " ***** $$$$$", plain.upper(), None]
