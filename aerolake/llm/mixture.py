@@ -6,7 +6,9 @@ Pareto order sampling decides it: each document gets a random rank, the odds of
 random number over the odds of its own chance, and the smallest ranks are taken. The
 size of the sample is fixed in words, not left to luck. Long documents have somewhat
 better odds, so that short ones remain to fill up the last words of a target. Where
-more than half of a source is wanted, the same draw says what to leave out.
+more than half of a source is wanted, the same draw says what to leave out. A document
+longer than what is left of a target is passed over, and the draw goes on behind it
+until no document fits any more.
 
 The cut through each source's ranks is found digit by digit from sums, as in a radix
 sort, so no source is ever sorted or gathered in one place, however large it is.
@@ -17,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolake.llm.text import words
+from aerolake.llm.text import let, words
 from aerolake.sources.sizing import broadcast_if_small
 from aerolake.sources.storage import cut_lineage
 from aerolake.sources.tables import read_table
@@ -26,8 +28,10 @@ from aerolake.sources.tables import read_table
 MOST_COPIES = 3
 #: Bits of a rank that one pass over the ranks settles, and the number of passes.
 DIGIT_BITS, PASSES = 12, 3
-#: Documents next in rank that may fill what is left of a target after the cut.
-FILLERS = 100
+#: Every rank is below this.
+RANKS = 1 << DIGIT_BITS * PASSES
+#: Documents looked at one by one after each cut, before the next cut goes on behind them.
+QUEUE = 100
 
 
 def source_targets(sizes: DataFrame, weights: Column, most_copies: int = MOST_COPIES) -> DataFrame:
@@ -68,15 +72,18 @@ def _rank(id_col: str, chance: Column, favour: Column, seed: int) -> Column:
     """
     random = (F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1 << 40)) + 0.5) / float(1 << 40)
     rank = (random / (1 - random)) / (chance / (1 - chance) * favour)
-    return F.least(F.floor(rank / (1 + rank) * float(1 << DIGIT_BITS * PASSES)), F.lit((1 << DIGIT_BITS * PASSES) - 1)).cast("long")
+    return F.least(F.floor(rank / (1 + rank) * float(RANKS)), F.lit(RANKS - 1)).cast("long")
 
 
 def _cut(ranked: DataFrame, needs: DataFrame) -> DataFrame:
-    """``source_key, border, left``: ranks below ``border`` fit into each source's ``need`` and leave ``left`` of it."""
-    cut = needs.select("source_key", F.lit(0).cast("long").alias("border"), F.col("need").alias("left"))
+    """``source_key, border, left``: what fits into ``need`` below rank ``border``, and what that leaves of it.
+
+    Only ranks beyond ``after`` count, and only documents that are no longer than ``need``.
+    """
+    cut = needs.select("source_key", "after", "need", F.lit(0).cast("long").alias("border"), F.col("need").alias("left"))
     for step in range(PASSES):
         shift = DIGIT_BITS * (PASSES - 1 - step)
-        inside = ranked.join(broadcast_if_small(cut), "source_key").where(
+        inside = ranked.join(broadcast_if_small(cut), "source_key").where("rank > after and size <= need").where(
             F.shiftright("rank", shift + DIGIT_BITS) == F.shiftright("border", shift + DIGIT_BITS)
         )
         sums = inside.groupBy("source_key", "border", "left", F.shiftright("rank", shift).alias("digit")).agg(
@@ -93,12 +100,83 @@ def _cut(ranked: DataFrame, needs: DataFrame) -> DataFrame:
         cut = cut_lineage(
             cut.join(over, "source_key", "left").join(whole, "source_key", "left").select(
                 "source_key",
+                "after",
+                "need",
                 # Nothing goes beyond the need: all of this range is taken, and its end is the border.
                 F.coalesce(F.col("digit") * (1 << shift), past_all).cast("long").alias("border"),
                 (F.col("left") - F.coalesce("taken", "whole", F.lit(0))).alias("left"),
             )
         )
-    return cut
+    return cut.select("source_key", "border", "left")
+
+
+def _in_draw(rank: Column, size: Column) -> Column:
+    """Whether the ``ranges`` and ``picks`` of a document's source take it."""
+    ranged = F.exists("ranges", lambda r: (rank > r["after"]) & (rank < r["border"]) & (size <= r["need"]))
+    return ranged | F.array_contains("picks", rank)
+
+
+def _draw(ranked: DataFrame, needs: DataFrame) -> DataFrame:
+    """``source_key, ranges, picks``: which ranks fill each source's ``need``, as far as documents fit.
+
+    The outcome is that of going through a source in the order of rank and taking what
+    still fits. Documents of equal rank are taken together or not at all.
+    """
+    drawn = needs.select(
+        "source_key",
+        F.lit(-1).cast("long").alias("after"),
+        "need",
+        F.array().cast("array<struct<after:bigint,border:bigint,need:double>>").alias("ranges"),
+        F.array().cast("array<bigint>").alias("picks"),
+    )
+    while not ranked.join(broadcast_if_small(drawn), "source_key").where("rank > after and size <= need").isEmpty():
+        cut = drawn.join(_cut(ranked, drawn), "source_key").select(
+            "source_key",
+            F.col("border").alias("after"),
+            F.col("left").alias("need"),
+            F.concat("ranges", F.array(F.struct("after", "border", "need"))).alias("ranges"),
+            "picks",
+        )
+        cut = cut_lineage(cut)
+        behind = F.rank().over(Window.partitionBy("source_key").orderBy("rank"))
+        queue = (
+            ranked.join(broadcast_if_small(cut.select("source_key", "after", "need")), "source_key")
+            .where("rank > after and size <= need")
+            .select("source_key", "rank", "size", behind.alias("turn"))
+            .where(F.col("turn") <= QUEUE)
+            .groupBy("source_key", "rank")
+            .agg(F.sum("size").alias("size"))
+            .groupBy("source_key")
+            .agg(F.sort_array(F.collect_list(F.struct("rank", "size"))).alias("queue"))
+        )
+        fitting = F.aggregate(
+            F.coalesce("queue", F.array().cast("array<struct<rank:bigint,size:bigint>>")),
+            F.struct("after", "need", "picks"),
+            lambda state, doc: F.struct(
+                doc["rank"].alias("after"),
+                F.when(doc["size"] <= state["need"], state["need"] - doc["size"]).otherwise(state["need"]).alias("need"),
+                F.when(doc["size"] <= state["need"], F.concat(state["picks"], F.array(doc["rank"])))
+                .otherwise(state["picks"])
+                .alias("picks"),
+            ),
+        )
+        drawn = cut_lineage(
+            cut.join(queue, "source_key", "left")
+            .select("source_key", "ranges", fitting.alias("f"))
+            .select("source_key", "f.after", "f.need", "ranges", "f.picks")
+        )
+    # One more if the source then ends up closer to its target, though above it.
+    closest = (
+        ranked.join(broadcast_if_small(drawn), "source_key")
+        .where((F.col("size") < 2 * F.col("need")) & ~_in_draw(F.col("rank"), F.col("size")))
+        .groupBy("source_key", "rank", "need")
+        .agg(F.sum("size").alias("size"))
+        .where("size < 2 * need")
+        .groupBy("source_key")
+        .agg(F.min(F.struct(F.abs(F.col("size") - F.col("need")), "rank"))["rank"].alias("last"))
+    )
+    picks = F.when(F.col("last").isNull(), F.col("picks")).otherwise(F.concat("picks", F.array("last")))
+    return cut_lineage(drawn.join(closest, "source_key", "left").select("source_key", "ranges", picks.alias("picks")))
 
 
 def mix(
@@ -110,7 +188,7 @@ def mix(
     ``text`` and ``source``). The size is the number of words; a null text has none and
     is never taken more than its source's whole copies. ``weights`` is described at
     ``source_targets``. The choice depends on ids, sizes and sources only, so reruns and
-    other partitionings agree. Rows that share an id share their fate. An empty table
+    other partitionings agree. Rows that share id, source and size share their fate. An empty table
     gives no rows.
     """
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
@@ -130,48 +208,14 @@ def mix(
         F.floor(rate + 1e-9).cast("int").alias("whole"),
         F.greatest(rate - F.floor(rate + 1e-9), F.lit(0.0)).alias("rest"),
     ).withColumns({"leave_out": F.col("rest") > 0.5, "drawn": F.least("rest", 1 - F.col("rest"))})
-    rows = sized.drop("source").join(broadcast_if_small(per_source), "source_key")
-    open_rows = rows.where("rest > 0 and size > 0").select(
-        "source_key", "id", "size", _rank("id", F.col("drawn"), F.log1p("size"), seed).alias("rank")
-    )
-    ranked = cut_lineage(open_rows)
-    cut = _cut(ranked, per_source.where("rest > 0").selectExpr("source_key", "drawn * source_size as need"))
-    borders = broadcast_if_small(cut)
-    taken = ranked.join(borders, "source_key").where("rank < border").select("id")
-    # The next in rank fill the gap as far as they fit: a bounded list a source.
-    following = Window.partitionBy("source_key").orderBy("rank", "id", "size")
-    queue = (
-        ranked.join(borders, "source_key")
-        .where("rank >= border")
-        .withColumn("turn", F.row_number().over(following))
-        .where(F.col("turn") <= FILLERS)
-        .groupBy("source_key", "left")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "size", "id"))).alias("queue"))
-    )
-    kind = sized.schema["id"].dataType.simpleString()
-    start = F.struct(F.col("left").cast("double").alias("left"), F.array().cast(f"array<{kind}>").alias("ids"))
-    fitting = F.aggregate(
-        "queue",
-        start,
-        lambda state, doc: F.when(
-            doc["size"] <= state["left"],
-            F.struct((state["left"] - doc["size"]).alias("left"), F.concat(state["ids"], F.array(doc["id"])).alias("ids")),
-        ).otherwise(state),
-    )
-    # One more if the source then ends up closer to its target, though above it.
-    closest = F.array_min(
-        F.transform(
-            F.filter("queue", lambda doc: (doc["size"] < 2 * F.col("f.left")) & ~F.array_contains("f.ids", doc["id"])),
-            lambda doc: F.struct(F.abs(doc["size"] - F.col("f.left")).alias("off"), doc["turn"].alias("turn"), doc["id"].alias("id")),
-        )
-    )
-    fill = F.when(closest.isNull(), F.col("f.ids")).otherwise(F.concat("f.ids", F.array(closest["id"])))
-    fillers = queue.select("queue", fitting.alias("f")).select(F.explode(fill).alias("id"))
-    drawn = taken.union(fillers).distinct().select("id", F.lit(True).alias("in_draw"))
-    extra = F.when(F.col("size") == 0, False).otherwise(F.coalesce("in_draw", F.lit(False)) != F.col("leave_out"))
-    return rows.join(drawn, "id", "left").select(
-        "id", "size", "source_size", "target", (F.col("whole") + extra.cast("int")).alias("copies")
-    )
+    rank = _rank("id", F.col("drawn"), F.log1p("size"), seed)
+    open_rows = sized.join(broadcast_if_small(per_source), "source_key").where("rest > 0 and size > 0")
+    ranked = cut_lineage(open_rows.select("source_key", "size", rank.alias("rank")))
+    draws = _draw(ranked, per_source.where("rest > 0").selectExpr("source_key", "drawn * source_size as need"))
+    rows = sized.join(broadcast_if_small(per_source.join(draws, "source_key", "left")), "source_key")
+    in_draw = let(rank, lambda r: F.coalesce(_in_draw(r, F.col("size")), F.lit(False)))
+    extra = F.when((F.col("size") == 0) | (F.col("rest") == 0), False).otherwise(in_draw != F.col("leave_out"))
+    return rows.select("id", "size", "source_size", "target", (F.col("whole") + extra.cast("int")).alias("copies"))
 
 
 def cycled_weights() -> Column:

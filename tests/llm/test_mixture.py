@@ -54,6 +54,18 @@ def test_targets_and_words_taken(spark):
     assert again == {i: r["copies"] for i, r in got.items()}
 
 
+def test_short_documents_make_up_for_long_ones_that_do_not_fit(spark):
+    """Invented sizes: a few documents are longer than thousands of others together."""
+    sizes = [(i, 40_000 if i % 1000 == 7 else 20, source) for source in "ab" for i in range(5000)]
+    docs = spark.createDataFrame(sizes, "n long, words int, source string").selectExpr(
+        "concat(source, n) as doc_id", "repeat('w ', words) as text", "source"
+    )
+    for seed in (1, 2, 3):
+        taken = mixture.mix(docs, mixture.cycled_weights(), seed=seed).selectExpr("target", "size * copies as words")
+        got = taken.groupBy("target").sum("words").collect()
+        assert len(got) == 2 and all(abs(r["target"] - r["sum(words)"]) <= 10 for r in got), (seed, got)
+
+
 def test_mixed_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b c d", "x"), (2, "a b", "y"), (3, None, "y")], "doc_id long, text string, source string")
     rows = mixture.mixed_copies(docs)
