@@ -64,13 +64,29 @@ def source_targets(sizes: DataFrame, weights: Column, most_copies: int = MOST_CO
     )
 
 
-def _rank(id_col: str, chance: Column, favour: Column, seed: int) -> Column:
+def _measures(id_col: str, seed: int) -> list[Column]:
+    """``id, source, source_key, size, mark`` of a document; the mark is a hash of its id, or of its text if it has none."""
+    mark = F.when(F.col(id_col).isNull(), F.xxhash64(F.lit(seed), "text")).otherwise(F.xxhash64(F.lit(seed), id_col))
+    return [
+        F.col(id_col).alias("id"),
+        F.col("source"),
+        _source_key().alias("source_key"),
+        F.size(words(F.col("text"))).cast("long").alias("size"),
+        mark.alias("mark"),
+    ]
+
+
+def _source_key() -> Column:
+    return F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
+
+
+def _rank(mark: Column, chance: Column, favour: Column) -> Column:
     """A document's Pareto rank as a whole number of ``DIGIT_BITS * PASSES`` bits, the same in every run.
 
     Its odds are those of ``chance``, times ``favour``.
     The rank r of 0 to infinity is kept as r / (1 + r), which has the same order.
     """
-    random = (F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1 << 40)) + 0.5) / float(1 << 40)
+    random = (F.pmod(mark, F.lit(1 << 40)) + 0.5) / float(1 << 40)
     rank = (random / (1 - random)) / (chance / (1 - chance) * favour)
     return F.least(F.floor(rank / (1 + rank) * float(RANKS)), F.lit(RANKS - 1)).cast("long")
 
@@ -179,26 +195,10 @@ def _draw(ranked: DataFrame, needs: DataFrame) -> DataFrame:
     return cut_lineage(drawn.join(closest, "source_key", "left").select("source_key", "ranges", picks.alias("picks")))
 
 
-def mix(
-    docs: DataFrame, weights: Column, id_col: str = "doc_id", most_copies: int = MOST_COPIES, seed: int = 11
-) -> DataFrame:
-    """How many copies of each document the mix takes.
-
-    Returns ``id, size, source_size, target, copies`` for every row of ``docs`` (its id,
-    ``text`` and ``source``). The size is the number of words; a null text has none and
-    is never taken more than its source's whole copies. ``weights`` is described at
-    ``source_targets``. The choice depends on ids, sizes and sources only, so reruns and
-    other partitionings agree. Rows that share id, source and size share their fate. An empty table
-    gives no rows.
-    """
-    key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
-    sized = cut_lineage(
-        docs.select(F.col(id_col).alias("id"), "source", F.size(words(F.col("text"))).cast("long").alias("size")).select(
-            "id", key.alias("source_key"), "source", "size"
-        )
-    )
+def _shares(sized: DataFrame, weights: Column, most_copies: int) -> DataFrame:
+    """One row a source: its target, the copies all its documents get, and which ranks are drawn."""
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = cut_lineage(source_targets(totals, weights, most_copies).withColumn("source_key", key))
+    targets = cut_lineage(source_targets(totals, weights, most_copies).withColumn("source_key", _source_key()))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     per_source = targets.select(
         "source_key",
@@ -208,14 +208,35 @@ def mix(
         F.floor(rate + 1e-9).cast("int").alias("whole"),
         F.greatest(rate - F.floor(rate + 1e-9), F.lit(0.0)).alias("rest"),
     ).withColumns({"leave_out": F.col("rest") > 0.5, "drawn": F.least("rest", 1 - F.col("rest"))})
-    rank = _rank("id", F.col("drawn"), F.log1p("size"), seed)
     open_rows = sized.join(broadcast_if_small(per_source), "source_key").where("rest > 0 and size > 0")
-    ranked = cut_lineage(open_rows.select("source_key", "size", rank.alias("rank")))
+    ranked = cut_lineage(open_rows.select("source_key", "size", _rank(F.col("mark"), F.col("drawn"), F.log1p("size")).alias("rank")))
     draws = _draw(ranked, per_source.where("rest > 0").selectExpr("source_key", "drawn * source_size as need"))
-    rows = sized.join(broadcast_if_small(per_source.join(draws, "source_key", "left")), "source_key")
+    return per_source.join(draws, "source_key", "left")
+
+
+def _copies() -> Column:
+    """Copies of a document, from its measures and its source's shares."""
+    rank = _rank(F.col("mark"), F.col("drawn"), F.log1p("size"))
     in_draw = let(rank, lambda r: F.coalesce(_in_draw(r, F.col("size")), F.lit(False)))
     extra = F.when((F.col("size") == 0) | (F.col("rest") == 0), False).otherwise(in_draw != F.col("leave_out"))
-    return rows.select("id", "size", "source_size", "target", (F.col("whole") + extra.cast("int")).alias("copies"))
+    return F.col("whole") + extra.cast("int")
+
+
+def mix(
+    docs: DataFrame, weights: Column, id_col: str = "doc_id", most_copies: int = MOST_COPIES, seed: int = 11
+) -> DataFrame:
+    """How many copies of each document the mix takes.
+
+    Returns ``id, size, source_size, target, copies`` for every row of ``docs`` (its id,
+    ``text`` and ``source``). The size is the number of words; a null text has none and
+    is never taken more than its source's whole copies. ``weights`` is described at
+    ``source_targets``. The choice depends on ids, sizes and sources only, and on the text
+    where there is no id, so reruns and other partitionings agree. Rows that share id,
+    source and size share their fate. An empty table gives no rows.
+    """
+    sized = cut_lineage(docs.select(*_measures(id_col, seed)))
+    rows = sized.join(broadcast_if_small(_shares(sized, weights, most_copies)), "source_key")
+    return rows.select("id", "size", "source_size", "target", _copies().alias("copies"))
 
 
 def cycled_weights() -> Column:
@@ -223,13 +244,19 @@ def cycled_weights() -> Column:
     return F.col("place") % 3 + 1
 
 
-def mixed_copies(docs: DataFrame, weights: Column | None = None, id_col: str = "doc_id") -> DataFrame:
-    """The mix itself: every row of ``docs`` as often as the mix takes it, with a column ``copy`` from 1."""
-    counts = mix(docs, cycled_weights() if weights is None else weights, id_col)
-    chosen = counts.where("copies > 0").select(F.col("id").alias("_id"), "copies").dropDuplicates(["_id"])
-    return docs.join(chosen, docs[id_col] == chosen["_id"]).select(
-        *[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
-    )
+def mixed_copies(
+    docs: DataFrame, weights: Column | None = None, id_col: str = "doc_id", most_copies: int = MOST_COPIES, seed: int = 11
+) -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as ``mix`` takes it, with a column ``copy`` from 1.
+
+    Each row's copies follow from the row and its source's shares, so the texts stay where they are.
+    """
+    sized = cut_lineage(docs.select(*_measures(id_col, seed)))
+    shares = _shares(sized, cycled_weights() if weights is None else weights, most_copies)
+    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), *_measures(id_col, seed))
+    counted = whole.join(broadcast_if_small(shares), "source_key").select("row", _copies().alias("copies"))
+    each = F.when(F.col("copies") > 0, F.sequence(F.lit(1), F.col("copies")))
+    return counted.select("row.*", F.explode(each).alias("copy"))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

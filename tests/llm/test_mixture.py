@@ -67,9 +67,11 @@ def test_short_documents_make_up_for_long_ones_that_do_not_fit(spark):
 
 
 def test_mixed_rows_and_empty_table(spark):
-    docs = spark.createDataFrame([(1, "a b c d", "x"), (2, "a b", "y"), (3, None, "y")], "doc_id long, text string, source string")
+    docs = spark.createDataFrame([(1, "a b c d", "x"), (2, "a b", "y"), (3, None, "y"), (None, "a b c", "y"), (None, "d", "x")], "doc_id long, text string, source string")
     rows = mixture.mixed_copies(docs)
     assert rows.columns == ["doc_id", "text", "source", "copy"]
-    counts = {r["id"]: r["copies"] for r in mixture.mix(docs, mixture.cycled_weights()).collect()}
-    assert rows.count() == sum(counts.values())
+    counts = mixture.mix(docs, mixture.cycled_weights()).collect()
+    assert rows.count() == sum(r["copies"] for r in counts)
+    without_id = sum(r["copies"] for r in counts if r["id"] is None)
+    assert rows.where("doc_id is null").count() == without_id > 0
     assert mixture.mix(docs.limit(0), mixture.cycled_weights()).count() == 0
