@@ -12,18 +12,22 @@ from aerolake.operators.airports import one_per_iata, us_airports
 from aerolake.operators.features import flight_features, kpi_input
 from aerolake.operators.strict import offending_values
 from aerolake.schemas import BRONZE_COLUMNS, FLIGHT_KEY, GOLD_TABLES, SILVER_COLUMNS
-from aerolake.sources.files import scan_flights_csv
+from aerolake.sources.files import header_differences, scan_flights_csv
 from aerolake.sources.sinks import bind_by_name, write_overwrite, write_partitioned
 from aerolake.sources.storage import cut_lineage, stored_copy, table_path
 from aerolake.sources.tables import airport_records, ontime_raw
 
 
-def build_bronze(spark: SparkSession, csv_tree: str, dst: str) -> DataFrame:
+def build_bronze(spark: SparkSession, csv_tree: str, dst: str, differences: str | None = None) -> DataFrame:
     """Read the whole ``year=/month=`` CSV tree as text and store it unchanged as Bronze.
 
     Bronze is partitioned by the folder year and month and replaces the
-    previous table. Returns the stored rows, known fields first.
+    previous table. Returns the stored rows, known fields first. Files whose
+    header lacks a known field or has an unknown one are listed in the table
+    ``differences``, when it is given.
     """
+    if differences:
+        write_overwrite(header_differences(spark, csv_tree), differences)
     rows = scan_flights_csv(spark, csv_tree)
     write_partitioned(rows, dst, ["year", "month"])
     return read_layer(spark, dst, rows.columns)

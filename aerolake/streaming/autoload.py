@@ -2,51 +2,71 @@
 
 Each loader is a file-source stream with its own checkpoint folder. The
 checkpoint records which files were taken, so a stopped and restarted loader
-resumes where it stopped and never loads a file twice; the Parquet sink's own
-log makes every micro-batch commit exactly once. ``availableNow`` runs take
+resumes where it stopped and never loads a file twice; a micro-batch that is
+repeated after a crash replaces what it stored before. ``availableNow`` runs take
 everything present and then stop, which is how a backfill is done.
 """
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from aerolake.schemas import BRONZE_COLUMNS, CSV_FIELDS
-from aerolake.sources.files import source_file_from_path
-from aerolake.sources.sinks import bind_by_name
+from aerolake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, CSV_FIELDS
+from aerolake.sources.files import (
+    FOLDER_FIELDS,
+    bound_fields,
+    file_headers,
+    header_fields,
+    list_files,
+    scan_flights_csv,
+    source_file_from_path,
+)
+from aerolake.sources.sinks import bind_by_name, write_partitions_dynamic
 
 
 def raw_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Monthly CSVs under a ``year=/month=`` landing tree as a stream of Bronze rows.
 
-    A stream binds fields by position, so they are taken in the order of the header that
-    the files present at the start have, or in the known order while there is none. Folder
-    year and month come from the path, which leaves same-named fields in the files alone.
+    A stream reads all files with one list of fields: that of the files present at
+    the start, or the known fields while there is none. A file with another header
+    stops the stream with an error that names it; :func:`start_raw_autoload` takes
+    such files as well, and :func:`bronze_stream` streams what it stored. Folder year
+    and month come from the path, which leaves same-named fields in the files alone.
     """
-    fields = landed_header(spark, landing) or CSV_FIELDS
-    schema = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(fields))])
-    reader = spark.readStream.schema(schema).options(header=True, escape='"', recursiveFileLookup=True)
+    first = file_headers(spark, landing).orderBy("path").first() if has_files(spark, landing) else None
+    names = next(csv.reader([first["header"]])) if first else CSV_FIELDS
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    reader = spark.readStream.schema(schema).options(
+        header=True, escape='"', enforceSchema=False, recursiveFileLookup=True
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.csv(landing)
+    stream = reader.csv(landing).toDF(*[f"_{i}" for i in range(len(names))])
     path = F.url_decode(F.col("_metadata.file_path"))
-    places = {name: F.col(f"_{i}") for i, name in enumerate(fields)}
-    places |= {part: F.regexp_extract(path, f"/{part}=([0-9]+)/", 1).cast("int") for part in ("year", "month")}
-    places["source_file"] = source_file_from_path(path)
-    extra = [c for c in fields if c not in BRONZE_COLUMNS and c.lower() not in ("year", "month")]
-    return stream.select(*[places.get(c, F.lit(None).cast("string")).alias(c) for c in [*BRONZE_COLUMNS, *extra]])
+    folders = {part: F.regexp_extract(path, f"/{part}=([0-9]+)/", 1) for part in FOLDER_FIELDS}
+    return stream.select(*bound_fields(header_fields(first["header"]) if first else CSV_FIELDS, folders))
 
 
-def landed_header(spark: SparkSession, landing: str) -> list[str]:
-    """The header fields of the files under ``landing``; empty while there are none."""
+def has_files(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` exists and holds any file."""
     try:
-        return spark.read.options(header=True, escape='"', recursiveFileLookup=True).csv(landing).columns
+        return not list_files(spark, folder).isEmpty()
     except AnalysisException:
-        return []
+        return False
+
+
+def bronze_stream(spark: SparkSession, bronze: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """What the loader appends to Bronze, as a stream of Bronze rows."""
+    reader = spark.readStream.schema(BRONZE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(bronze).select(*BRONZE_COLUMNS)
 
 
 def start_raw_autoload(
@@ -55,22 +75,32 @@ def start_raw_autoload(
     bronze: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 1000,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
     """Append newly arrived monthly files to Bronze, partitioned by folder year and month.
 
-    With ``available_now`` the run takes every file not yet loaded and stops by
+    The stream itself only lists files. Each batch of new files is read with every
+    file's fields bound by its own header, and stored under the batch's number below
+    its months, so a batch repeated after a crash replaces its rows instead of adding
+    them. With ``available_now`` the run takes every file not yet loaded and stops by
     itself (a backfill); otherwise it keeps polling every ``processing_time``.
     """
-    writer = (
-        raw_file_stream(spark, landing, max_files_per_trigger)
-        .writeStream.format("parquet")
-        .option("path", bronze)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("year", "month")
-        .outputMode("append")
+
+    def load(batch: DataFrame, number: int) -> None:
+        files = [row["path"] for row in batch.select("path").collect()]
+        if files:
+            rows = scan_flights_csv(spark, landing, files).withColumn("load", F.lit(number))
+            write_partitions_dynamic(rows, bronze, ["year", "month", "load"])
+
+    listed = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_trigger)
+        .load(landing)
+        .select("path")
     )
+    writer = listed.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
@@ -145,8 +175,6 @@ class GenerationalLoader:
             return None
 
     def _listing(self) -> DataFrame:
-        from aerolake.sources.files import list_files
-
         return list_files(self.spark, self.source, "*.parquet").select("path")
 
     def _rewritten(self) -> bool:
@@ -176,8 +204,6 @@ def ingest_status_from_files(spark: SparkSession, landing: str, bronze: str) ->
     The listing reads file metadata only; Bronze is counted per ``source_file``
     with a map-side aggregation, so no file content is read twice.
     """
-    from aerolake.sources.files import list_files
-
     files = list_files(spark, landing, "*.csv").select(
         source_file_from_path(F.url_decode(F.col("path"))).alias("source_file"), "size_bytes", "modified_at"
     )

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import zipfile
 
+import pytest
+
 from aerolake.plans.files import land_files
 from aerolake.schemas import CSV_FIELDS, MONTHLY_AIRLINE_SCHEMA
 from aerolake.sources.archives import scan_zipped_csv
-from aerolake.sources.files import scan_flights_csv
+from aerolake.sources.files import header_differences, scan_flights_csv
 from aerolake.sources.sinks import load_by_name
 from aerolake.streaming import autoload
 
@@ -55,3 +57,42 @@ def test_second_load_adds_nothing(spark, tmp_path):
         assert load_by_name(spark, source, target, MONTHLY_AIRLINE_SCHEMA).count() == 3
     spark.range(2).selectExpr("cast(id as string) as airline_code").write.mode("append").parquet(source)
     assert load_by_name(spark, source, target, MONTHLY_AIRLINE_SCHEMA).count() == 5
+
+
+def _month(root, month: int, fields: list[str], **values: str) -> None:
+    folder = root / "year=2021" / f"month={month:02d}"
+    os.makedirs(folder, exist_ok=True)
+    (folder / f"f {month}.csv").write_text(",".join(fields) + "\n" + ",".join(values.get(f, "") for f in fields) + "\n")
+
+
+def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
+    tree, bronze, checkpoint = tmp_path / "tree", str(tmp_path / "bronze"), str(tmp_path / "checkpoint")
+    _month(tree, 1, CSV_FIELDS, Origin="AAA", Dest="BBB", Div1TailNum="N1")
+    _month(tree, 2, [*CSV_FIELDS[::-1], "Remark"], Origin="AAA", Dest="BBB", Div1TailNum="N2", Remark="x")
+    expected = {(1, "AAA", "BBB", "N1"), (2, "AAA", "BBB", "N2")}
+
+    def rows(table):
+        return set(map(tuple, table.select("month", "Origin", "Dest", "Div1TailNum").collect()))
+
+    autoload.run_until_done(autoload.start_raw_autoload(spark, str(tree), bronze, checkpoint))
+    assert rows(spark.read.parquet(bronze)) == rows(scan_flights_csv(spark, str(tree))) == expected
+
+    # A file with yet another header arrives after the loader has begun.
+    _month(tree, 3, [c for c in CSV_FIELDS[5:] + CSV_FIELDS[:5] if c != "Div1TailNum"], Origin="CCC", Dest="DDD")
+    expected |= {(3, "CCC", "DDD", None)}
+    for _ in range(2):
+        autoload.run_until_done(autoload.start_raw_autoload(spark, str(tree), bronze, checkpoint))
+    assert rows(spark.read.parquet(bronze)) == rows(scan_flights_csv(spark, str(tree))) == expected
+    assert spark.read.parquet(bronze).count() == 3
+
+    found = {row["path"].rpartition("/")[2]: (row["missing"], row["unknown"]) for row in header_differences(spark, str(tree)).collect()}
+    assert found == {"f 2.csv": ([], ["Remark"]), "f 3.csv": (["Div1TailNum"], [])}
+
+
+def test_direct_stream_stops_at_another_header(spark, tmp_path):
+    _month(tmp_path / "tree", 1, CSV_FIELDS, Origin="AAA")
+    stream = autoload.raw_file_stream(spark, str(tmp_path / "tree")).select("Origin", "Dest")
+    _month(tmp_path / "tree", 2, CSV_FIELDS[::-1], Origin="AAA", Dest="BBB")
+    query = stream.writeStream.format("memory").queryName("other_header").trigger(availableNow=True).start()
+    with pytest.raises(Exception, match="f%202.csv"):
+        autoload.run_until_done(query)
