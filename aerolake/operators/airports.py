@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.functions.geo import great_circle_km
+from aerolake.functions.geo import EARTH_RADIUS_KM, great_circle_km
 from aerolake.sources.sizing import broadcast_if_small
 
 ATTRIBUTES = ["icao", "lat", "lon", "name", "city", "state", "code", "country", "elevation", "tz"]
@@ -62,3 +64,23 @@ def add_distance(flights: DataFrame) -> DataFrame:
         "haversine_distance_km",
         great_circle_km(F.col("origin_lat"), F.col("origin_lon"), F.col("dest_lat"), F.col("dest_lon")),
     )
+
+
+def near_airports(airports: DataFrame, radius_km: float) -> DataFrame:
+    """``iata, other``: pairs of different airports at most ``radius_km`` apart, in both directions.
+
+    ``airports`` holds one row per ``iata``. Airports are put into cubes of the radius' size by
+    their place in space, so those near each other lie in neighbouring cubes, at the date
+    line and the poles as well, and only these are compared.
+    """
+    lat, lon = F.radians("lat"), F.radians("lon")
+    place = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+    cube = [F.floor(x * EARTH_RADIUS_KM / radius_km) for x in place]
+    placed = airports.where("lat is not null and lon is not null").select("iata", "lat", "lon", F.array(*cube).alias("cube"))
+    around = F.array(*[F.array(*[F.lit(s) for s in shift]) for shift in product((-1, 0, 1), repeat=3)])
+    asking = placed.select("iata", "lat", "lon", "cube", F.explode(around).alias("shift")).select(
+        "iata", "lat", "lon", F.zip_with("cube", "shift", lambda c, s: c + s).alias("cube")
+    )
+    others = placed.select(F.col("iata").alias("other"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), "cube")
+    apart = great_circle_km(F.col("lat"), F.col("lon"), F.col("lat2"), F.col("lon2"))
+    return asking.join(others, "cube").where((F.col("iata") != F.col("other")) & (apart <= radius_km)).select("iata", "other")
