@@ -248,20 +248,20 @@ def _merged_spine(spine: DataFrame, parts: DataFrame) -> DataFrame:
     own = {"leaf": (F.col("n_children") == 0).cast("long"), "saved": (F.col("n_convs") - 1) * F.col("words")}
     nodes = cut_lineage(merged.withColumns(own))
     deeper = Window.partitionBy("first").orderBy(F.desc("depth"))
-    # One row a shard, so this window over all of them stays small.
-    upto = Window.orderBy("first")
-    totals = nodes.groupBy("first").agg(F.sum("leaf").alias("leaf"), F.sum("saved").alias("saved")).select(
-        "first", F.sum("leaf").over(upto).alias("leaf"), F.sum("saved").over(upto).alias("saved"),
-        F.lead("first", 1, 1 << 30).over(upto).alias("next"),
+    # One row a shard, so this window over all of them stays small. The root is in every shard.
+    upto = Window.orderBy("shard")
+    begun = nodes.groupBy(F.col("first").alias("shard")).agg(*[F.sum(c).alias(c) for c in own])
+    each = spine.where("depth = 0").select("shard").join(begun, "shard", "left").na.fill(0, list(own))
+    totals = each.select(
+        "shard", *[F.sum(c).over(upto).alias(c) for c in own], *[(F.sum(c).over(upto) - F.col(c)).alias(f"{c}_before") for c in own]
     )
-    begun, ended = broadcast_if_small(totals).alias("b"), broadcast_if_small(totals).alias("e")
-    # Of the shards where spine nodes begin, the latest before the node's last one.
-    before_last = (F.col("e.first") < F.col("n.last")) & (F.col("e.next") >= F.col("n.last"))
+    totals = broadcast_if_small(cut_lineage(totals))
     placed = nodes.withColumns({f"{c}_below": F.sum(c).over(deeper) for c in own}).alias("n")
-    joined = placed.join(begun, F.col("n.first") == F.col("b.first")).join(ended, before_last, "left")
+    joined = placed.join(totals.alias("b"), F.col("n.first") == F.col("b.shard"))
+    joined = joined.join(totals.alias("e"), F.col("n.last") == F.col("e.shard"))
 
     def whole(name: str, column: str) -> Column:
-        later = F.when(F.col("e.first") > F.col("b.first"), F.col(f"e.{column}") - F.col(f"b.{column}")).otherwise(0)
+        later = F.when(F.col("n.last") > F.col("n.first"), F.col(f"e.{column}_before") - F.col(f"b.{column}")).otherwise(0)
         return (F.col(f"n.{name}") + F.col(f"n.{column}_below") + later).alias(name)
 
     kept = [F.col(f"n.{c}").alias(c) for c in ("key", "parent_key", "depth", "conv_id", "n_convs", "n_children")]
