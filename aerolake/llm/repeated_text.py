@@ -3,8 +3,9 @@
 A string of ``span`` bytes is a repeat if it also starts in a document with a smaller id.
 To find all of them without comparing all texts, each string goes to a shard by the least
 hash among its ``GRAM``-byte pieces. Equal strings have the same least hash, so they meet;
-neighbouring strings mostly share it too, so they travel as one segment of text. A shard
-sorts the suffixes of its segments and learns the first document of every string.
+neighbouring strings mostly share it too, so they travel as one segment. Segments that are
+alike as a whole need no more than their digests. Where others share a piece, a shard sorts
+the suffixes of their texts and learns the first document of every string.
 """
 
 from __future__ import annotations
@@ -13,11 +14,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolake.llm.id_filter import split_by_ids
 from aerolake.sources.storage import cut_lineage
 from aerolake.sources.tables import read_table
 
@@ -26,8 +25,9 @@ GRAM = 16
 SLICE, CHUNK = 1 << 20, 1 << 22
 #: Strings that a segment holds at most.
 LONGEST_RUN = 4096
-#: Bytes of text whose segments make a shard.
-SHARD_BYTES = 1 << 23
+#: A segment's place is its begin times this plus its number of strings.
+RUN_UNIT = 1 << 13
+POWER = np.uint64(0x9E3779B97F4A7C15)
 
 #: Digests of strings in order, and the smallest id that has each.
 Seen = tuple[np.ndarray, np.ndarray]
@@ -48,9 +48,9 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def least_hashes(data: np.ndarray, span: int) -> np.ndarray:
+def least_hashes(grams: np.ndarray, span: int) -> np.ndarray:
     """The least hash among the pieces of each string of ``span`` bytes."""
-    least, width, wanted = gram_hashes(data), 1, span - GRAM + 1
+    least, width, wanted = grams, 1, span - GRAM + 1
     while 2 * width <= wanted:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
     rest = wanted - width
@@ -58,43 +58,45 @@ def least_hashes(data: np.ndarray, span: int) -> np.ndarray:
 
 
 def segments(ids: np.ndarray, texts: list[bytes], begins: np.ndarray, span: int) -> pa.RecordBatch:
-    """The segments of some texts; ``begins`` tells where in its document each text begins."""
+    """The segments of some texts, with a digest of each; ``begins`` tells where in its document each text begins.
+
+    A segment that an earlier document here holds alike is a repeat already: it has no digest,
+    and a key of its own, so that very common passages do not gather in one place.
+    """
     data = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.array([len(t) for t in texts])
     ends = np.cumsum(sizes)
-    least = least_hashes(data, span)
+    grams = gram_hashes(data)
+    least = least_hashes(grams, span)
     document = np.repeat(np.arange(len(texts)), sizes)[: len(least)]
-    inside = np.arange(len(least)) + span <= ends[document]
-    places = np.flatnonzero(inside)
+    places = np.flatnonzero(np.arange(len(least)) + span <= ends[document])
     new = np.append(True, (least[places[1:]] != least[places[:-1]]) | (np.diff(places) != 1) | (np.diff(document[places]) != 0))
     first = np.flatnonzero(new)
     # Long runs, as of one repeated character, are cut.
-    extra = (np.diff(np.append(first, len(places))) - 1) // LONGEST_RUN
-    first = np.repeat(first, extra + 1) + LONGEST_RUN * (np.arange((extra + 1).sum()) - np.repeat(np.cumsum(extra + 1) - extra - 1, extra + 1))
+    parts = (np.diff(np.append(first, len(places))) - 1) // LONGEST_RUN + 1
+    first = np.repeat(first, parts) + LONGEST_RUN * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
     strings = np.diff(np.append(first, len(places)))
     at = places[first]
-    lengths = strings + span - 1
-    offsets = np.append(0, np.cumsum(lengths))
-    copied = data[np.arange(offsets[-1]) + np.repeat(at - offsets[:-1], lengths)]
-    text = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(copied)])
+
+    # Hashes weighted by powers of an odd number: dividing by the first power makes sums comparable.
+    powers = np.cumprod(np.full(len(grams) + 1, POWER))
+    inverse = np.cumprod(np.full(len(grams) + 1, np.uint64(pow(int(POWER), -1, 1 << 64))))
+    sums = np.append(np.uint64(0), np.cumsum(grams * powers[:-1]))
+    digests = (sums[at + strings + span - GRAM] - sums[at]) * inverse[at] + strings.astype(np.uint64)
     owner = document[at]
+    holders = ids[owner]
+    _, alike = np.unique(digests, return_inverse=True)
+    earliest = np.full(len(at), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, alike, holders)
+    copies = holders > earliest[alike]
     start = at - (ends - sizes)[owner] + begins[owner]
+    keys = np.where(copies, (at.astype(np.uint64) + digests) * POWER, least[at])
     return pa.RecordBatch.from_arrays(
-        [pa.array(least[at].view(np.int64)), pa.array(ids[owner]), pa.array(start), pa.array(strings, pa.int32()), text],
-        ["key", "id", "start", "strings", "text"],
+        [pa.array(keys.view(np.int64)), pa.array(holders), pa.array(start * RUN_UNIT + strings), pa.array(digests.view(np.int64), mask=copies)],
+        ["key", "id", "place", "digest"],
     )
 
 
-def without_copies(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The batch with the text left out of segments that an earlier document in it holds alike: they are repeats."""
-    codes = np.asarray(pc.dictionary_encode(batch["text"]).indices)
-    ids = np.asarray(batch["id"])
-    first = np.full(codes.max(initial=-1) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(first, codes, ids)
-    text = pc.if_else(pa.array(ids > first[codes]), pa.scalar(None, pa.binary()), batch["text"])
-    return pa.RecordBatch.from_arrays([*batch.columns[:-1], text], batch.schema.names)
-
-
 def string_ranks(data: np.ndarray, places: np.ndarray, span: int) -> np.ndarray:
     """For each of ``places``, the rank of the ``span`` bytes from there on among all suffixes, equal for equal strings.
 
@@ -175,15 +177,12 @@ def repeats(table: pa.Table, span: int, seen: Seen) -> tuple[pa.RecordBatch, See
     return ranges, (digests, holders[by_holder][one])
 
 
-def _whole(copies: pa.RecordBatch | pa.Table, span: int) -> pa.RecordBatch:
-    """The ranges of whole segments."""
-    start = np.asarray(copies["start"])
-    end = start + np.asarray(copies["strings"]) + span - 1
-    return pa.RecordBatch.from_arrays([pa.array(np.asarray(copies["id"])), pa.array(start), pa.array(end)], RANGE)
-
-
 def repeated_ranges(docs: DataFrame, span: int) -> DataFrame:
-    """``id, start, end``: bytes covered by repeats; ranges may overlap. ``docs`` has ``id`` and binary ``text``."""
+    """``id, start, end``: bytes covered by repeats; ranges may overlap. ``docs`` has ``id`` and binary ``text``.
+
+    Segments are first compared by their digests, which settles all that another document
+    holds alike. Only segments that share a key with different ones send their text.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts, begins, held = [], [], [], 0
@@ -197,47 +196,61 @@ def repeated_ranges(docs: DataFrame, span: int) -> DataFrame:
                     begins.append(at)
                     held += len(texts[-1])
                     if held >= SLICE:
-                        yield without_copies(segments(np.array(ids), texts, np.array(begins), span))
+                        yield segments(np.array(ids), texts, np.array(begins), span)
                         ids, texts, begins, held = [], [], [], 0
         if held:
-            yield without_copies(segments(np.array(ids), texts, np.array(begins), span))
+            yield segments(np.array(ids), texts, np.array(begins), span)
+
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, text, asked in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), batch["asked"]):
+                rows = pa.RecordBatch.from_struct_array(asked.values)
+                places = np.asarray(rows["place"])
+                pieces = [text[p // RUN_UNIT : p // RUN_UNIT + p % RUN_UNIT + span - 1] for p in places.tolist()]
+                columns = [rows["key"], np.full(len(places), doc), places // RUN_UNIT, (places % RUN_UNIT).astype(np.int32), pa.array(pieces, pa.binary())]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "id", "start", "strings", "text"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, key = [], 0, None
         seen = nothing = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
-        def work(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        def work() -> pa.RecordBatch:
             nonlocal key, seen
-            seen = seen if rows["key"][0].as_py() == key else nothing
-            rows = without_copies(rows)
-            yield _whole(rows.filter(pc.is_null(rows["text"])), span)
-            rows = rows.filter(pc.is_valid(rows["text"]))
-            keys = np.asarray(rows["key"])
-            # A key that only one segment has holds no repeats, unless it goes on from the part before or into the next.
-            _, place, counts = np.unique(keys, return_inverse=True, return_counts=True)
-            alone = (counts[place] == 1) & (keys != keys[-1]) & ((keys != keys[0]) | (len(seen[0]) == 0))
-            ranges, seen = repeats(pa.Table.from_batches([rows.filter(pa.array(~alone))]), span, seen)
-            key = int(keys[-1])
-            yield ranges
+            table = pa.Table.from_batches(held)
+            ranges, seen = repeats(table, span, seen if table["key"][0].as_py() == key else nothing)
+            key = table["key"][-1].as_py()
+            return ranges
 
         for batch in batches:
-            copies = pc.is_null(batch["text"])
-            yield _whole(batch.filter(copies), span)
-            batch = batch.filter(pc.invert(copies))
             if len(batch):
                 held.append(batch)
                 size += batch["text"].nbytes
             if size >= CHUNK:
-                yield from work(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
+                yield work()
                 held, size = [], 0
         if held:
-            yield from work(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
-
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    pieces = docs.where(F.col("id").isNotNull() & (F.octet_length("text") >= span)).mapInArrow(cut, PIECES)
+            yield work()
+
+    pieces = docs.where(F.col("id").isNotNull() & (F.octet_length("text") >= span)).mapInArrow(cut, "key long, id long, place long, digest long")
+    of_key, alike = Window.partitionBy("key"), Window.partitionBy("key", "digest")
+    compared = pieces.select(
+        "*",
+        F.min("id").over(alike).alias("holder"),
+        ((F.min("digest").over(of_key) != F.max("digest").over(of_key)) & (F.min("id").over(of_key) != F.max("id").over(of_key))).alias("differing"),
+    )
+    copy = F.col("digest").isNull() | (F.col("id") > F.col("holder"))
+    # Kept by document, so that the segments are compared only once for both uses.
+    known = cut_lineage(
+        compared.where(copy | F.col("differing"))
+        .groupBy("id")
+        .agg(F.collect_list(F.when(copy, F.col("place"))).alias("copies"), F.collect_list(F.when(~copy, F.struct("key", "place"))).alias("asked"))
+    )
+    start, strings = F.expr(f"place div {RUN_UNIT}"), F.col("place") % RUN_UNIT
+    copies = known.select("id", F.explode("copies").alias("place")).select("id", start.alias("start"), (start + strings + span - 1).alias("end"))
+    asked = known.where("size(asked) > 0").select("id", "asked")
     # Sorted by id within a key, so that what the part before had comes from earlier documents.
-    shards = pieces.repartition(max(1, -(-total // SHARD_BYTES)), "key").sortWithinPartitions("key", "id")
-    return shards.mapInArrow(search, "id long, start long, end long")
+    shards = docs.join(asked, "id").mapInArrow(take, PIECES).repartition("key").sortWithinPartitions("key", "id")
+    return copies.union(shards.mapInArrow(search, "id long, start long, end long"))
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", span: int = 50) -> DataFrame:
@@ -252,7 +265,6 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     given = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"))
     ranges = repeated_ranges(given, span).groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"))
-    ranges = cut_lineage(ranges)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -271,10 +283,12 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             columns = [batch["id"], sizes, removed, pa.array(runs, pa.int64()), pa.array(left, pa.binary())]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    whole, cut = split_by_ids(given, ranges.select("id"), "id")
+    # The search joins the texts by id as well, so one shuffle of them serves both.
+    schema = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    cut = given.where("id is not null").join(ranges, "id", "left").mapInArrow(remove, schema)
     none = F.lit(0).cast("long")
-    untouched = whole.select("id", F.octet_length("text").cast("long").alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"), F.col("text").alias("kept"))
-    return untouched.union(cut.join(ranges, "id", "left").mapInArrow(remove, untouched.schema))
+    unnamed = given.where("id is null").select("id", F.octet_length("text").cast("long"), none, none, "text")
+    return cut.union(unnamed)
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

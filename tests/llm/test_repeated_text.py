@@ -46,7 +46,7 @@ def made_up_texts() -> dict[int, str | None]:
 @pytest.mark.parametrize("small", [False, True])
 def test_matches_plain_search(spark, monkeypatch, small):
     if small:
-        for name, size in [("SLICE", 700), ("CHUNK", 3000), ("LONGEST_RUN", 40), ("SHARD_BYTES", 20_000)]:
+        for name, size in [("SLICE", 700), ("CHUNK", 3000), ("LONGEST_RUN", 40)]:
             monkeypatch.setattr(repeated_text, name, size)
     texts = made_up_texts()
     rows = [(i, t, 7, "k") for i, t in texts.items()]
