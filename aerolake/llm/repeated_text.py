@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from aerolake.sources.storage import cut_lineage
 from aerolake.sources.tables import read_table
 
-GRAM = 16
+GRAM = 12
 #: Bytes of text that a task looks at, and bytes of segments whose suffixes it sorts, at once.
 SLICE, CHUNK = 1 << 20, 1 << 22
 #: Strings that a segment holds at most.
@@ -42,7 +42,7 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     for shift in range(8):
         part = data[shift : shift + (len(data) - shift) // 8 * 8].view("<u8")
         words[shift::8] = part[: len(words[shift::8])]
-    mixed = (words[:count] * np.uint64(0x9E3779B97F4A7C15)) ^ (words[8 : 8 + count] * np.uint64(0xC2B2AE3D27D4EB4F))
+    mixed = (words[:count] * np.uint64(0x9E3779B97F4A7C15)) ^ (words[GRAM - 8 : GRAM - 8 + count] * np.uint64(0xC2B2AE3D27D4EB4F))
     mixed ^= mixed >> np.uint64(29)
     mixed *= np.uint64(0xBF58476D1CE4E5B9)
     return mixed ^ (mixed >> np.uint64(32))
@@ -92,8 +92,9 @@ def segments(ids: np.ndarray, texts: list[bytes], begins: np.ndarray, span: int)
     start = at - (ends - sizes)[owner] + begins[owner]
     keys = np.where(copies, (at.astype(np.uint64) + digests) * POWER, least[at])
     return pa.RecordBatch.from_arrays(
-        [pa.array(keys.view(np.int64)), pa.array(holders), pa.array(start * RUN_UNIT + strings), pa.array(digests.view(np.int64), mask=copies)],
-        ["key", "id", "place", "digest"],
+        # What is alike in neighbouring rows, id and the upper end of place, stands together and packs well.
+        [pa.array(holders), pa.array(keys.view(np.int64)), pa.array(digests.view(np.int64), mask=copies), pa.array(start * RUN_UNIT + strings)],
+        ["id", "key", "digest", "place"],
     )
 
 
@@ -203,12 +204,15 @@ def repeated_ranges(docs: DataFrame, span: int) -> DataFrame:
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, asked in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), batch["asked"]):
-                rows = pa.RecordBatch.from_struct_array(asked.values)
-                places = np.asarray(rows["place"])
-                pieces = [text[p // RUN_UNIT : p // RUN_UNIT + p % RUN_UNIT + span - 1] for p in places.tolist()]
-                columns = [rows["key"], np.full(len(places), doc), places // RUN_UNIT, (places % RUN_UNIT).astype(np.int32), pa.array(pieces, pa.binary())]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "id", "start", "strings", "text"])
+            counts = np.diff(np.asarray(batch["asked"].offsets))
+            places = np.asarray(batch["asked"].flatten())
+            start, strings = places // RUN_UNIT, places % RUN_UNIT
+            texts = np.repeat(np.array([*batch["text"].to_pylist(), None], object)[:-1], counts)
+            pieces = [text[a : a + n + span - 1] for text, a, n in zip(texts, start.tolist(), strings.tolist())]
+            firsts = np.frombuffer(b"".join(p[:span] for p in pieces), np.uint8)
+            keys = least_hashes(gram_hashes(firsts), span)[::span].view(np.int64)
+            columns = [keys, np.repeat(np.asarray(batch["id"]), counts), start, strings.astype(np.int32), pa.array(pieces, pa.binary())]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "id", "start", "strings", "text"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, key = [], 0, None
@@ -231,7 +235,7 @@ def repeated_ranges(docs: DataFrame, span: int) -> DataFrame:
         if held:
             yield work()
 
-    pieces = docs.where(F.col("id").isNotNull() & (F.octet_length("text") >= span)).mapInArrow(cut, "key long, id long, place long, digest long")
+    pieces = docs.where(F.col("id").isNotNull() & (F.octet_length("text") >= span)).mapInArrow(cut, "id long, key long, digest long, place long")
     of_key, alike = Window.partitionBy("key"), Window.partitionBy("key", "digest")
     compared = pieces.select(
         "*",
@@ -239,15 +243,13 @@ def repeated_ranges(docs: DataFrame, span: int) -> DataFrame:
         ((F.min("digest").over(of_key) != F.max("digest").over(of_key)) & (F.min("id").over(of_key) != F.max("id").over(of_key))).alias("differing"),
     )
     copy = F.col("digest").isNull() | (F.col("id") > F.col("holder"))
-    # Kept by document, so that the segments are compared only once for both uses.
-    known = cut_lineage(
-        compared.where(copy | F.col("differing"))
-        .groupBy("id")
-        .agg(F.collect_list(F.when(copy, F.col("place"))).alias("copies"), F.collect_list(F.when(~copy, F.struct("key", "place"))).alias("asked"))
-    )
-    start, strings = F.expr(f"place div {RUN_UNIT}"), F.col("place") % RUN_UNIT
-    copies = known.select("id", F.explode("copies").alias("place")).select("id", start.alias("start"), (start + strings + span - 1).alias("end"))
-    asked = known.where("size(asked) > 0").select("id", "asked")
+    # Kept by document, so that the segments are compared only once for both uses; copies have negative places.
+    settled = F.when(copy, -F.col("place")).otherwise(F.col("place"))
+    known = cut_lineage(compared.where(copy | F.col("differing")).groupBy("id").agg(F.collect_list(settled).alias("places")))
+    start, strings = F.expr(f"-place div {RUN_UNIT}"), -F.col("place") % RUN_UNIT
+    copies = known.select("id", F.explode("places").alias("place")).where("place < 0")
+    copies = copies.select("id", start.alias("start"), (start + strings + span - 1).alias("end"))
+    asked = known.select("id", F.filter("places", lambda p: p > 0).alias("asked")).where("size(asked) > 0")
     # Sorted by id within a key, so that what the part before had comes from earlier documents.
     shards = docs.join(asked, "id").mapInArrow(take, PIECES).repartition("key").sortWithinPartitions("key", "id")
     return copies.union(shards.mapInArrow(search, "id long, start long, end long"))
