@@ -10,6 +10,7 @@ the suffixes of their texts and learns the first document of every string.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from aerolake.sources.storage import cut_lineage
 from aerolake.sources.tables import read_table
 
-GRAM = 12
+GRAM = 16
 #: Bytes of text that a task looks at, and bytes of segments whose suffixes it sorts, at once.
 SLICE, CHUNK = 1 << 20, 1 << 22
 #: Strings that a segment holds at most.
@@ -178,7 +179,18 @@ def repeats(table: pa.Table, span: int, seen: Seen) -> tuple[pa.RecordBatch, See
     return ranges, (digests, holders[by_holder][one])
 
 
-def repeated_ranges(docs: DataFrame, span: int) -> DataFrame:
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """``id, packed``: compressed texts, which take less room on their way to a join."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = pa.array([zlib.compress(t, 1) for t in batch["text"].to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["id"], packed], ["id", "packed"])
+
+    return docs.where("id is not null").mapInArrow(pack, "id long, packed binary")
+
+
+def repeated_ranges(docs: DataFrame, packed: DataFrame, span: int) -> DataFrame:
     """``id, start, end``: bytes covered by repeats; ranges may overlap. ``docs`` has ``id`` and binary ``text``.
 
     Segments are first compared by their digests, which settles all that another document
@@ -207,7 +219,8 @@ def repeated_ranges(docs: DataFrame, span: int) -> DataFrame:
             counts = np.diff(np.asarray(batch["asked"].offsets))
             places = np.asarray(batch["asked"].flatten())
             start, strings = places // RUN_UNIT, places % RUN_UNIT
-            texts = np.repeat(np.array([*batch["text"].to_pylist(), None], object)[:-1], counts)
+            whole = [zlib.decompress(t) for t in batch["packed"].to_pylist()]
+            texts = [text for text, count in zip(whole, counts.tolist()) for _ in range(count)]
             pieces = [text[a : a + n + span - 1] for text, a, n in zip(texts, start.tolist(), strings.tolist())]
             firsts = np.frombuffer(b"".join(p[:span] for p in pieces), np.uint8)
             keys = least_hashes(gram_hashes(firsts), span)[::span].view(np.int64)
@@ -251,7 +264,7 @@ def repeated_ranges(docs: DataFrame, span: int) -> DataFrame:
     copies = copies.select("id", start.alias("start"), (start + strings + span - 1).alias("end"))
     asked = known.select("id", F.filter("places", lambda p: p > 0).alias("asked")).where("size(asked) > 0")
     # Sorted by id within a key, so that what the part before had comes from earlier documents.
-    shards = docs.join(asked, "id").mapInArrow(take, PIECES).repartition("key").sortWithinPartitions("key", "id")
+    shards = packed.join(asked, "id").mapInArrow(take, PIECES).repartition("key").sortWithinPartitions("key", "id")
     return copies.union(shards.mapInArrow(search, "id long, start long, end long"))
 
 
@@ -266,11 +279,12 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     given = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"))
-    ranges = repeated_ranges(given, span).groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"))
+    packed = packed_texts(given)
+    ranges = repeated_ranges(given, packed, span).groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, left, runs = batch["text"].to_pylist(), [], []
+            texts, left, runs = [zlib.decompress(t) for t in batch["packed"].to_pylist()], [], []
             for text, found in zip(texts, batch["ranges"].to_pylist()):
                 kept, at, spans = [], 0, 0
                 for cut in found or []:
@@ -287,7 +301,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # The search joins the texts by id as well, so one shuffle of them serves both.
     schema = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    cut = given.where("id is not null").join(ranges, "id", "left").mapInArrow(remove, schema)
+    cut = packed.join(ranges, "id", "left").mapInArrow(remove, schema)
     none = F.lit(0).cast("long")
     unnamed = given.where("id is null").select("id", F.octet_length("text").cast("long"), none, none, "text")
     return cut.union(unnamed)
