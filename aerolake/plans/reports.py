@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolake.operators import network, profile, reports
+from aerolake.operators import network, profile, punctuality, reports
 from aerolake.operators.duplicates import latest_report
 from aerolake.operators.features import flight_features, kpi_input, status_flags, typed_columns
 from aerolake.schemas import FLIGHT_KEY, TYPED_COLUMNS
+from aerolake.sources.storage import stored_copy
 from aerolake.sources.tables import ontime_raw, read_table
 
 
@@ -73,3 +74,14 @@ def airport_network_importance(spark: SparkSession, root: str) -> DataFrame:
 def bronze_column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Filled and missing values, distinct values, range and longest text of every raw column."""
     return profile.column_profile(ontime_raw(spark, root))
+
+
+def rolling_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Typical and worst arrival delays per airline over the last 3 and 12 months, from stored monthly summaries."""
+    sketches = stored_copy(punctuality.monthly_delay_sketches(kpi_input(ontime_raw(spark, root))), "delay-sketches")
+    return punctuality.rolling_delay_quantiles(sketches)
+
+
+def route_punctuality_eras(spark: SparkSession, root: str) -> DataFrame:
+    """Each route's history, split where its punctuality changed for good."""
+    return punctuality.route_eras(kpi_input(ontime_raw(spark, root)))
