@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolake.operators.features import typed_columns
 from aerolake.schemas import FLIGHT_KEY
 
 # Row numbers are generated in chunks of this size, spread over tasks.
@@ -79,3 +80,34 @@ def latest_report(df: DataFrame, newest_first: list[str], keys: list[str] | None
     """
     order = Window.partitionBy(*(keys or FLIGHT_KEY)).orderBy(*[F.col(c).desc_nulls_last() for c in newest_first])
     return df.withColumn("_place", F.row_number().over(order)).where("_place = 1").drop("_place")
+
+
+def latest_outcomes(raw: DataFrame) -> DataFrame:
+    """One row per flight with its last reported outcome, even where files write its key differently.
+
+    Reports belong together by date, in either of its two forms, by the numbers of airline and
+    airports, and by flight number without surrounding spaces. They are first summed per folder
+    month, so what is compared per flight is a row a month. Rows without one of the five are left out.
+    """
+    typed = typed_columns()
+    american = F.regexp_extract("FlightDate", r"^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})( .*)?$", 1)
+    flight = ["flight_date", "DOT_ID_Reporting_Airline", "flight_number", "OriginAirportID", "DestAirportID"]
+    cancelled = F.coalesce(typed["Cancelled"] == 1, F.lit(False))
+    reports = raw.select(
+        F.coalesce(typed["FlightDate"], F.try_to_date(american, "M/d/yyyy")).alias("flight_date"),
+        F.trim("Flight_Number_Reporting_Airline").alias("flight_number"),
+        *flight[1:2], *flight[3:], "year", "month",
+        F.struct(*FLIGHT_KEY).alias("written"),
+        cancelled.alias("is_cancelled"),
+        F.when(~cancelled, typed["ArrDelayMinutes"]).alias("arr_delay_minutes"),
+    ).dropna(subset=flight)
+    monthly = reports.groupBy(*flight, "year", "month").agg(
+        F.count(F.lit(1)).alias("reports"), F.collect_set("written").alias("written"),
+        F.bool_and("is_cancelled").alias("is_cancelled"), F.min("arr_delay_minutes").alias("arr_delay_minutes"),
+    )
+    last = F.max(F.struct("year", "month", "is_cancelled", "arr_delay_minutes")).alias("last")
+    written = F.size(F.array_distinct(F.flatten(F.collect_list("written")))).cast("long").alias("written_keys")
+    return monthly.groupBy(*flight).agg(F.sum("reports").alias("reports"), written, last).select(
+        *flight, "reports", "written_keys", F.col("last.year").alias("last_year"), F.col("last.month").alias("last_month"),
+        "last.is_cancelled", "last.arr_delay_minutes",
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators import network, profile, punctuality, reports
-from aerolake.operators.duplicates import latest_report
+from aerolake.operators.duplicates import latest_outcomes, latest_report
 from aerolake.operators.features import flight_features, kpi_input, status_flags, typed_columns
 from aerolake.schemas import FLIGHT_KEY, TYPED_COLUMNS
 from aerolake.sources.storage import stored_copy
@@ -85,3 +85,8 @@ def rolling_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def route_punctuality_eras(spark: SparkSession, root: str) -> DataFrame:
     """Each route's history, split where its punctuality changed for good."""
     return punctuality.route_eras(kpi_input(ontime_raw(spark, root)))
+
+
+def flight_latest_report(spark: SparkSession, root: str) -> DataFrame:
+    """One row per flight with its last reported outcome, however files write its key."""
+    return latest_outcomes(ontime_raw(spark, root))
