@@ -1,15 +1,16 @@
 """Benchmark decontamination by winnowing.
 
-Texts become sequences of words, runs of ``GRAM`` words are hashed, and of every
-``SPAN - GRAM + 1`` runs in a row the one with the smallest hash is kept. Two texts
-that share ``SPAN`` words in a row keep a common run from them, whatever stands
-around, so joining the kept runs misses no such passage. Each match is then
-extended word by word, on the words themselves, and counts where it reaches ``SPAN``
-words. Items shorter than that are kept as one run each and looked up whole.
-
-The benchmark's hashes also go into a bitmap of fixed size, which every task tests
-its runs against. Only what passes is shuffled, so the cost of the join follows the
-matches and not the size of the corpus.
+Texts become sequences of words, and runs of ``GRAM`` words are hashed. Each window of
+``SPAN - GRAM + 1`` runs in a row keeps its smallest hash as its fingerprint. A window
+makes up ``SPAN`` words, and its fingerprint depends on nothing else, so two texts that
+share ``SPAN`` words in a row share a fingerprint there, whatever stands around. A
+common fingerprint is extended to the words of its window, which are compared by a
+128-bit digest. Items shorter than a window are looked up whole.
+
+The benchmark's fingerprints go into a bitmap of fixed size, which every task tests its
+own against. Only what passes is shuffled, so the cost of the join follows the matches
+and not the size of the corpus. Equal windows of the benchmark count once, however often
+an item repeats them and however many items share them.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import xxhash
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolake.sources.storage import cut_lineage
@@ -28,8 +30,6 @@ from aerolake.sources.tables import read_table
 SPAN = 13
 #: Words in a hashed run.
 GRAM = 8
-#: Words next to a run that can complete a span with it.
-SIDE = SPAN - GRAM
 #: Bits of the bitmap: 8 MB in each Python worker, whatever the benchmark's size.
 BITMAP_BITS = 1 << 26
 #: Bytes of text that are hashed at once; bounds the memory of a task.
@@ -38,7 +38,6 @@ CHUNK = 1 << 21
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0x100000001B3
 _STEP = np.uint64(0xD6E8FEB86659FD93)
-_NEVER = np.uint64(2**64 - 1)
 
 #: Lower case for A-Z, other bytes as they are; zero for bytes that part words.
 _LETTERS = np.zeros(256, np.uint8)
@@ -47,16 +46,7 @@ _LETTERS[65:91] = np.arange(97, 123)
 _LETTERS[97:123] = np.arange(97, 123)
 _LETTERS[128:] = np.arange(128, 256)
 
-RUNS = "array<struct<hash:bigint,at:int,run:string,before:array<string>,after:array<string>>>"
-_RUN_TYPE = pa.struct(
-    [
-        ("hash", pa.int64()),
-        ("at", pa.int32()),
-        ("run", pa.string()),
-        ("before", pa.list_(pa.string())),
-        ("after", pa.list_(pa.string())),
-    ]
-)
+PASSAGES = "array<struct<hash:bigint,words:binary,at:int,length:int>>"
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -109,25 +99,29 @@ def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
 
 
 def winnowed(runs: np.ndarray, window: int) -> np.ndarray:
-    """Whether each run is the smallest of some ``window`` runs in a row (of equal ones, each)."""
-    if len(runs) < window:
-        return np.zeros(len(runs), bool)
-    count = len(runs) - window + 1
+    """The fingerprint of each ``window`` runs in a row: their smallest hash."""
+    count = max(0, len(runs) - window + 1)
     least = runs[:count]
     for k in range(1, window):
         least = np.minimum(least, runs[k : k + count])
-    kept = np.zeros(len(runs), bool)
-    for k in range(window):
-        kept[k : k + count] |= runs[k : k + count] == least
-    return kept
+    return least
 
 
-def kept_runs(texts: DataFrame, id_col: str, short: list[int] | None, bitmap=None) -> DataFrame:
-    """``id, n_words, runs`` for every row of ``texts``.
+def packed_words(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The words of a block with one zero byte after each, and where each begins (one more place at the end)."""
+    padded = np.append(letters, np.uint8(0))
+    used = padded != 0
+    used[ends] = True
+    return padded[used].tobytes(), np.concatenate(([0], np.cumsum(ends - starts + 1)))
 
-    ``short`` lists lengths below ``SPAN``: every run of such a length is looked at
-    as well. None stands for a benchmark: its own short items give one run each.
-    With ``bitmap`` (a broadcast array), runs whose hash it lacks are left out.
+
+def fingerprinted(texts: DataFrame, id_col: str, short: list[int] | None, bitmap=None) -> DataFrame:
+    """``id, n_words, passages`` for every row of ``texts``.
+
+    A passage has a fingerprint, a digest of its words, its place and its length: ``SPAN``
+    words, or fewer where ``short`` lists such lengths. None stands for a benchmark: its
+    own short items give one passage each. With ``bitmap`` (a broadcast array), passages
+    whose fingerprint it lacks are left out.
     """
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +132,9 @@ def kept_runs(texts: DataFrame, id_col: str, short: list[int] | None, bitmap=Non
             known[bitmap.value[0]] = bitmap.value[1]
         for batch in batches:
             texts_here = [t.as_py() or b"" for t in batch["text"]]
-            counts, found = np.zeros(len(texts_here), np.int64), [[] for _ in texts_here]
+            counts = np.zeros(len(texts_here), np.int64)
+            none = np.zeros(0, np.int64)
+            owners, hashes_found, places, lengths, digests = [none], [none], [none], [none], []
             at = 0
             while at < len(texts_here):
                 # Small texts are hashed together; a zero byte between them parts their words.
@@ -152,68 +148,67 @@ def kept_runs(texts: DataFrame, id_col: str, short: list[int] | None, bitmap=Non
                 first_word = np.searchsorted(starts, bounds)
                 counts[at:upto] = np.diff(first_word)
                 owner = np.repeat(np.arange(at, upto), np.diff(first_word))
-                picked = []
-                for length in sorted({GRAM, *(short if short is not None else range(1, SPAN))}):
-                    runs = run_hashes(hashes, length)
-                    inside = owner[: len(runs)] == owner[length - 1 :] if len(runs) else np.zeros(0, bool)
-                    chosen = np.zeros(len(runs), bool)
-                    if length == GRAM:
-                        chosen |= winnowed(np.where(inside, runs, _NEVER), SPAN - GRAM + 1)
-                        chosen &= counts[owner[: len(runs)]] >= SPAN
-                    spans = [(chosen, False)]
-                    if short is None:
-                        spans.append((counts[owner[: len(runs)]] == length, True))
-                    elif length in short:
-                        spans.append((np.ones(len(runs), bool), True))
-                    for chosen, whole in spans:
-                        values = _mixed(runs ^ _STEP) if whole else runs
-                        chosen = chosen & inside
-                        if known is not None:
-                            bit = values & np.uint64(BITMAP_BITS - 1)
-                            chosen &= (known[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
-                        where = np.flatnonzero(chosen)
-                        picked += zip(where.tolist(), values[where].view(np.int64).tolist(), [length] * len(where), [whole] * len(where))
-                data = letters.tobytes() if picked else b""
-                for i, value, length, whole in picked:
-                    doc = int(owner[i])
-                    low, high = int(first_word[doc - at]), int(first_word[doc - at + 1])
-                    word = lambda k: data[starts[k] : ends[k]].decode("utf-8", "replace")
-                    found[doc].append(
-                        {
-                            "hash": value,
-                            "at": i - low,
-                            "run": " ".join(map(word, range(i, i + length))),
-                            "before": [] if whole else [word(k) for k in range(i - 1, max(low, i - SIDE) - 1, -1)],
-                            "after": [] if whole else [word(k) for k in range(i + length, min(high, i + length + SIDE))],
-                        }
-                    )
+                packed = None
+                for length in [SPAN, *(short if short is not None else range(1, SPAN))]:
+                    if length == SPAN:
+                        values = winnowed(run_hashes(hashes, GRAM), SPAN - GRAM + 1)
+                    else:
+                        # Marked, so that a short item never shares its hash with a longer passage by design.
+                        values = _mixed(run_hashes(hashes, length) ^ _STEP)
+                    if not len(values):
+                        continue
+                    chosen = owner[: len(values)] == owner[length - 1 :]
+                    if short is None and length < SPAN:
+                        chosen &= counts[owner[: len(values)]] == length
+                    if known is not None:
+                        bit = values & np.uint64(BITMAP_BITS - 1)
+                        chosen &= (known[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+                    where = np.flatnonzero(chosen)
+                    if not len(where):
+                        continue
+                    data, begins = packed = packed or packed_words(letters, starts, ends)
+                    cuts = zip(begins[where].tolist(), (begins[where + length] - 1).tolist())
+                    digests += [xxhash.xxh3_128_digest(data[i:j]) for i, j in cuts]
+                    owners.append(owner[where])
+                    hashes_found.append(values[where].view(np.int64))
+                    places.append(where - first_word[owner[where] - at])
+                    lengths.append(np.full(len(where), length))
                 at = upto
+            owner = np.concatenate(owners)
+            order = np.argsort(owner, kind="stable")
+            passages = pa.StructArray.from_arrays(
+                [
+                    pa.array(np.concatenate(hashes_found)[order]),
+                    pa.array(digests, pa.binary()).take(pa.array(order)),
+                    pa.array(np.concatenate(places)[order].astype(np.int32)),
+                    pa.array(np.concatenate(lengths)[order].astype(np.int32)),
+                ],
+                ["hash", "words", "at", "length"],
+            )
+            offsets = np.searchsorted(owner[order], np.arange(len(texts_here) + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(counts), pa.array(found, pa.list_(_RUN_TYPE))], ["id", "n_words", "runs"]
+                [batch["id"], pa.array(counts), pa.ListArray.from_arrays(pa.array(offsets), passages)],
+                ["id", "n_words", "passages"],
             )
 
     narrow = texts.select(F.col(id_col).alias("id"), F.col("text").cast("binary").alias("text"))
     kind = narrow.schema["id"].dataType.simpleString()
-    return narrow.mapInArrow(convert, f"id {kind}, n_words bigint, runs {RUNS}")
-
-
-def _alike(left: str, right: str) -> Column:
-    """How many words two lists share from their start."""
-    same = F.zip_with(left, right, lambda x, y: F.coalesce(x == y, F.lit(False)))
-    first_other = F.array_position(same, F.lit(False))
-    return F.when(first_other == 0, F.size(same)).otherwise(first_other.cast("int") - 1)
+    return narrow.mapInArrow(convert, f"id {kind}, n_words bigint, passages {PASSAGES}")
 
 
 def shared_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_col: str = "item_id"):
-    """Word counts of all documents, and the passages that they share with benchmark items.
-
-    Returns ``id, n_words`` for every row of ``docs``, and ``id, item, start, until``
-    (word positions, ``until`` excluded) for shared passages. Both tables need a
-    ``text`` column; a null text has no words. Passages found from neighbouring runs
-    may overlap; together they cover every shared span.
+    """Word counts of all documents, the passages that they share with the benchmark, and whose these are.
+
+    Returns three tables: ``id, n_words`` for every row of ``docs``; ``id, start, until,
+    owners`` (word positions, ``until`` excluded) for shared passages; and ``owners, item``
+    with the items behind each value of ``owners``. Passages shared by the same items have
+    the same owners, so a template in many items costs a document one row a passage. Both
+    inputs need a ``text`` column; a null text has no words. Passages overlap; together
+    they cover every shared span.
     """
-    items = cut_lineage(kept_runs(benchmark, item_col, None).select("id", "n_words", F.explode("runs").alias("r")))
-    bit = F.col("r.hash").bitwiseAND(F.lit(BITMAP_BITS - 1))
+    found = fingerprinted(benchmark, item_col, None).select("id", "n_words", F.explode("passages").alias("p"))
+    items = cut_lineage(found.select(F.col("id").alias("item"), "p.hash", "p.words", "p.length").distinct())
+    bit = F.col("hash").bitwiseAND(F.lit(BITMAP_BITS - 1))
     one = F.lit(1).cast("bigint")
     cells = (
         items.select(F.shiftright(bit, 6).alias("cell"), F.call_function("shiftleft", one, F.pmod(bit, F.lit(64)).cast("int")).alias("bit"))
@@ -224,29 +219,21 @@ def shared_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     bitmap = benchmark.sparkSession.sparkContext.broadcast(
         (cells["cell"].to_numpy(), cells["bits"].to_numpy().view(np.uint64))
     )
-    short = [r[0] for r in items.where(F.col("n_words") < SPAN).select("n_words").distinct().collect()]
-    scanned = cut_lineage(kept_runs(docs, id_col, short, bitmap))
-    seen = scanned.where(F.size("runs") > 0).select(F.col("id").alias("doc"), F.explode("runs").alias("d"))
-    known = items.select(F.col("id").alias("item"), F.col("n_words").alias("item_words"), "r")
-    pairs = (
-        seen.select("doc", F.col("d.hash").alias("hash"), "d")
-        .join(known.select(F.col("r.hash").alias("hash"), "item", "item_words", "r"), "hash")
-        .where("d.run = r.run")
-        .select(
-            "doc",
-            "item",
-            F.col("d.at").alias("at"),
-            _alike("d.before", "r.before").alias("left"),
-            _alike("d.after", "r.after").alias("right"),
-            F.size(F.split("d.run", " ")).alias("length"),
-            F.least("item_words", F.lit(SPAN)).alias("needed"),
-        )
-        .where("left + length + right >= needed")
+    short = [r[0] for r in items.where(F.col("length") < SPAN).select("length").distinct().collect()]
+    scanned = cut_lineage(fingerprinted(docs, id_col, short, bitmap))
+    # A set of items is known by its size and two hashes over its members.
+    members = [F.bit_xor(F.xxhash64(F.lit(seed), F.col("item").cast("string"))) for seed in (1, 2)]
+    owners = F.concat_ws(":", F.count(F.lit(1)), *members).alias("owners")
+    known = cut_lineage(items.groupBy("hash", "words").agg(owners))
+    examples = known.groupBy("owners").agg(F.min(F.struct("hash", "words")).alias("p")).select("owners", "p.*")
+    owned = examples.join(items, ["hash", "words"]).select("owners", "item")
+    shared = (
+        scanned.select("id", F.explode("passages").alias("p"))
+        .select("id", "p.*")
+        .join(known, ["hash", "words"])
+        .select("id", F.col("at").alias("start"), (F.col("at") + F.col("length")).alias("until"), "owners")
     )
-    found = pairs.select(
-        F.col("doc").alias("id"), "item", F.expr("at - left").alias("start"), F.expr("at + length + right").alias("until")
-    )
-    return scanned.select("id", "n_words"), found
+    return scanned.select("id", "n_words"), shared, owned
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_col: str = "item_id") -> DataFrame:
@@ -257,7 +244,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     ``contaminated``: at least one word hit, and a twentieth of all words or more.
     Rows that share an id get the hits of all of them. Empty tables give no hits.
     """
-    counts, found = shared_passages(docs, benchmark, id_col, item_col)
+    counts, found, owned = shared_passages(docs, benchmark, id_col, item_col)
     found = cut_lineage(found.distinct())
     before = Window.partitionBy("id").orderBy("start", "until").rowsBetween(Window.unboundedPreceding, -1)
     covered = (
@@ -268,7 +255,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         .agg(F.sum(F.greatest(F.col("until") - F.col("seen"), F.lit(0))).alias("n_hit"))
     )
     items = (
-        found.select("id", F.col("item").cast("string").alias("item"))
+        found.select("id", "owners")
+        .distinct()
+        .join(owned, "owners")
+        .select("id", F.col("item").cast("string").alias("item"))
         .groupBy("id")
         .agg(F.sort_array(F.collect_set("item")).alias("items"))
     )

@@ -66,7 +66,7 @@ def test_empty_tables(spark):
     assert (row["n_words"], row["n_hit"], row["items"], row["contaminated"]) == (3, 0, [], False)
 
 
-def test_equal_windows_keep_a_common_run():
+def test_equal_windows_have_a_common_fingerprint():
     rng = np.random.default_rng(0)
     shared = rng.integers(0, 2**63, 13, dtype=np.uint64)
     for _ in range(50):
@@ -74,5 +74,18 @@ def test_equal_windows_keep_a_common_run():
         kept = []
         for left, right in (sides[:2], sides[2:]):
             runs = dc.run_hashes(np.concatenate([left, shared, right]), dc.GRAM)
-            kept.append(set(runs[dc.winnowed(runs, dc.SPAN - dc.GRAM + 1)].tolist()))
+            kept.append(set(dc.winnowed(runs, dc.SPAN - dc.GRAM + 1).tolist()))
         assert kept[0] & kept[1] & set(dc.run_hashes(shared, dc.GRAM).tolist())
+
+
+def test_repetitive_texts_and_shared_templates(spark):
+    """Invented texts: one word over and over, and items that share a long beginning."""
+    opening = " ".join(f"t{i}" for i in range(40))
+    items = [(0, "0 " * 10_000)] + [(i, f"{opening} case {i}") for i in range(1, 1001)]
+    docs = [(0, "0 " * 100_000), (1, f"so {opening} then"), (2, "0 " * 12), (3, "0 " * 12 + "1 " + "0 " * 13)]
+    d = spark.createDataFrame(docs, "doc_id long, text string")
+    b = spark.createDataFrame(items, "item_id long, text string")
+    passages = dc.shared_passages(d, b)[1]
+    assert passages.where("id = 1").count() == 40 - dc.SPAN + 1
+    got = {r["id"]: (r["n_hit"], len(r["items"])) for r in dc.contamination(d, b).collect()}
+    assert got == {0: (100_000, 1), 1: (40, 1000), 2: (0, 0), 3: (13, 1)}
