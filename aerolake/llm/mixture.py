@@ -4,8 +4,8 @@ A source's target, over its size, says how many copies of a document the mix sho
 hold on average. The whole part of that number is certain. The rest is a chance, and
 Pareto order sampling decides it: each document gets a random rank, the odds of a
 random number over the odds of its own chance, and the smallest ranks are taken. The
-size of the sample is fixed in words, not left to luck. Long documents have somewhat
-better odds, so that short ones remain to fill up the last words of a target. Where
+size of the sample is fixed in words, not left to luck. All documents of a source have
+the same chance, whatever their length. Where
 more than half of a source is wanted, the same draw says what to leave out. A document
 longer than what is left of a target is passed over, and the draw goes on behind it
 until no document fits any more.
@@ -32,6 +32,8 @@ DIGIT_BITS, PASSES = 12, 3
 RANKS = 1 << DIGIT_BITS * PASSES
 #: Documents looked at one by one after each cut, before the next cut goes on behind them.
 QUEUE = 100
+#: Parts that a source's next documents are first looked for in, so that no task gets those of all others.
+QUEUE_PARTS = 32
 
 
 def source_targets(sizes: DataFrame, weights: Column, most_copies: int = MOST_COPIES) -> DataFrame:
@@ -80,14 +82,13 @@ def _source_key() -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
 
 
-def _rank(mark: Column, chance: Column, favour: Column) -> Column:
+def _rank(mark: Column, chance: Column) -> Column:
     """A document's Pareto rank as a whole number of ``DIGIT_BITS * PASSES`` bits, the same in every run.
 
-    Its odds are those of ``chance``, times ``favour``.
     The rank r of 0 to infinity is kept as r / (1 + r), which has the same order.
     """
     random = (F.pmod(mark, F.lit(1 << 40)) + 0.5) / float(1 << 40)
-    rank = (random / (1 - random)) / (chance / (1 - chance) * favour)
+    rank = (random / (1 - random)) / (chance / (1 - chance))
     return F.least(F.floor(rank / (1 + rank) * float(RANKS)), F.lit(RANKS - 1)).cast("long")
 
 
@@ -154,13 +155,16 @@ def _draw(ranked: DataFrame, needs: DataFrame) -> DataFrame:
             "picks",
         )
         cut = cut_lineage(cut)
-        behind = F.rank().over(Window.partitionBy("source_key").orderBy("rank"))
-        queue = (
+        behind = (
             ranked.join(broadcast_if_small(cut.select("source_key", "after", "need")), "source_key")
             .where("rank > after and size <= need")
-            .select("source_key", "rank", "size", behind.alias("turn"))
-            .where(F.col("turn") <= QUEUE)
-            .groupBy("source_key", "rank")
+            .select("source_key", "rank", "size", F.pmod(F.xxhash64("rank"), F.lit(QUEUE_PARTS)).alias("part"))
+        )
+        for place in (["source_key", "part"], ["source_key"]):
+            turn = F.rank().over(Window.partitionBy(*place).orderBy("rank"))
+            behind = behind.withColumn("turn", turn).where(F.col("turn") <= QUEUE).drop("turn")
+        queue = (
+            behind.groupBy("source_key", "rank")
             .agg(F.sum("size").alias("size"))
             .groupBy("source_key")
             .agg(F.sort_array(F.collect_list(F.struct("rank", "size"))).alias("queue"))
@@ -209,14 +213,14 @@ def _shares(sized: DataFrame, weights: Column, most_copies: int) -> DataFrame:
         F.greatest(rate - F.floor(rate + 1e-9), F.lit(0.0)).alias("rest"),
     ).withColumns({"leave_out": F.col("rest") > 0.5, "drawn": F.least("rest", 1 - F.col("rest"))})
     open_rows = sized.join(broadcast_if_small(per_source), "source_key").where("rest > 0 and size > 0")
-    ranked = cut_lineage(open_rows.select("source_key", "size", _rank(F.col("mark"), F.col("drawn"), F.log1p("size")).alias("rank")))
+    ranked = cut_lineage(open_rows.select("source_key", "size", _rank(F.col("mark"), F.col("drawn")).alias("rank")))
     draws = _draw(ranked, per_source.where("rest > 0").selectExpr("source_key", "drawn * source_size as need"))
     return per_source.join(draws, "source_key", "left")
 
 
 def _copies() -> Column:
     """Copies of a document, from its measures and its source's shares."""
-    rank = _rank(F.col("mark"), F.col("drawn"), F.log1p("size"))
+    rank = _rank(F.col("mark"), F.col("drawn"))
     in_draw = let(rank, lambda r: F.coalesce(_in_draw(r, F.col("size")), F.lit(False)))
     extra = F.when((F.col("size") == 0) | (F.col("rest") == 0), False).otherwise(in_draw != F.col("leave_out"))
     return F.col("whole") + extra.cast("int")

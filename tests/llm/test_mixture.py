@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from aerolake.llm import mixture
 
 
@@ -66,6 +68,34 @@ def test_short_documents_make_up_for_long_ones_that_do_not_fit(spark):
         assert len(got) == 2 and all(abs(r["target"] - r["sum(words)"]) <= 10 for r in got), (seed, got)
 
 
+def test_length_does_not_change_the_chance(spark):
+    """Invented sizes: as many short documents as long ones, in sources that need 1.33 and 0.67 copies of each."""
+    docs = spark.range(80_000).selectExpr(
+        "id as doc_id", "repeat('w ', if(id % 4 < 2, 2, 60)) as text", "if(id % 2 = 0, 'a', 'b') as source"
+    )
+    means = mixture.mix(docs, mixture.cycled_weights()).groupBy("target").pivot("size", [2, 60]).avg("copies").collect()
+    assert len(means) == 2 and all(abs(r["2"] / r["60"] - 1) < 0.03 for r in means), means
+
+
+def test_draw_equals_a_walk_through_the_ranks(spark):
+    """Invented ranks and sizes: take what still fits in the order of rank, then one more if that ends closer."""
+    rng = random.Random(5)
+    needs = {"=a": 5000.0, "=b": 77.5, "=c": 40_000.0, "=d": 0.4}
+    rows = [(rng.choice("abcd"), int(rng.paretovariate(0.9) * 4) % 3000 + 1, rank) for rank in rng.sample(range(mixture.RANKS), 2000)]
+    ranked = spark.createDataFrame([("=" + s, size, rank) for s, size, rank in rows], "source_key string, size long, rank long")
+    drawn = mixture._draw(ranked, spark.createDataFrame(list(needs.items()), "source_key string, need double"))
+    taken = ranked.join(drawn, "source_key").where(mixture._in_draw(F.col("rank"), F.col("size")))
+    got = {(r["source_key"], r["rank"]) for r in taken.collect()}
+    for key, need in needs.items():
+        walk, left = set(), need
+        for rank, size in sorted((r, n) for s, n, r in rows if "=" + s == key):
+            if size <= left:
+                walk.add(rank)
+                left -= size
+        more = [(abs(n - left), r) for s, n, r in rows if "=" + s == key and r not in walk and n < 2 * left]
+        assert {r for k, r in got if k == key} == walk | ({min(more)[1]} if more else set()), key
+
+
 def test_mixed_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b c d", "x"), (2, "a b", "y"), (3, None, "y"), (None, "a b c", "y"), (None, "d", "x")], "doc_id long, text string, source string")
     rows = mixture.mixed_copies(docs)
