@@ -3,9 +3,9 @@
 Hosts whose pages the rules allow are trusted, hosts whose pages they block are not.
 Trust follows links, as in a personalised PageRank that restarts at the trusted hosts:
 what they link to is likely good. Distrust follows links backwards: who links to
-blocked hosts is suspect. A blocked host's distrust is shared out among all that link to
-it, so a third score, exposure, says how much of what a host links to leads to blocked
-hosts, however many others link there too. Pages without a rule of their own get their host's verdict.
+blocked hosts is suspect. It is passed on by the share of a host's links that lead there,
+so neither many links nor many hosts with the same link change what a link means. Pages
+without a rule of their own get their host's verdict.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ RULES = {
 #: Share of a score that a host hands on over its links; the rest comes from the rules.
 DAMPING = 0.85
 ROUNDS = 12
-#: Distrust or exposure beyond trust from which a host is blocked, as a share of what a fully blocked host has of itself.
-THRESHOLD = 0.5
+#: Distrust, from 0 to 1, from which a host without trust is blocked, and what full trust adds to that.
+THRESHOLD, TRUST_BONUS = 0.4, 0.4
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LINK = r"""(?i)\b(?:href|src|action)\s{0,3}=\s{0,3}["']?(?:https?:)?//([^/?#"'\s>]{1,255})"""
@@ -72,53 +72,43 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """``host, trust, distrust, exposure`` for every host in ``links`` or ``seeds``.
+    """``host, trust, distrust`` for every host in ``links`` or ``seeds``.
 
     ``seeds`` gives each host's own ``trusted`` and ``blocked`` share, 0 to 1. In each
-    round a host hands its trust in equal parts to the hosts it links to, and its
-    distrust in equal parts to the hosts that link to it. Its exposure is its own blocked
-    share and the mean exposure of the hosts it links to.
+    round a host hands its trust in equal parts to the hosts it links to, and its distrust
+    to the hosts that link to it, to each by the share of that host's links. What arrives
+    counts for the part of a host that is not blocked itself, so distrust stays between
+    0 and 1.
     """
-    out_links = links.groupBy(F.col("source").alias("host")).agg(F.count(F.lit(1)).alias("out"))
-    in_links = links.groupBy(F.col("target").alias("host")).agg(F.count(F.lit(1)).alias("into"))
+    out_links = links.groupBy(F.col("source").alias("host")).agg((1 / F.count(F.lit(1))).alias("part"))
+    counted = links.join(out_links, F.col("source") == F.col("host"))
     none = F.lit(0.0)
-    counted = links.join(out_links, F.col("source") == F.col("host")).drop("host")
     forward = counted.select(
-        F.col("source").alias("giver"),
-        F.col("target").alias("taker"),
-        (1 / F.col("out")).alias("trust_part"),
-        none.alias("distrust_part"),
-        none.alias("exposure_part"),
-    )
-    backward = counted.join(in_links, F.col("target") == F.col("host")).select(
-        F.col("target").alias("giver"),
-        F.col("source").alias("taker"),
-        none.alias("trust_part"),
-        (1 / F.col("into")).alias("distrust_part"),
-        (1 / F.col("out")).alias("exposure_part"),
+        F.col("source").alias("giver"), F.col("target").alias("taker"), F.col("part").alias("trust_part"), none.alias("distrust_part")
     )
+    backward = counted.select(F.col("target"), F.col("source"), none, "part")
     flows = cut_lineage(forward.union(backward))
     linked = links.select(F.explode(F.array("source", "target")).alias("host"), none.alias("trusted"), none.alias("blocked"))
     own = cut_lineage(
         seeds.select("host", "trusted", "blocked")
         .union(linked)
         .groupBy("host")
-        .agg(((1 - DAMPING) * F.max("trusted")).alias("trust"), ((1 - DAMPING) * F.max("blocked")).alias("distrust"))
-        .withColumn("exposure", F.col("distrust"))
+        .agg(((1 - DAMPING) * F.max("trusted")).alias("trust"), F.max("blocked").alias("blocked"))
     )
-    scores = own
+    scores = own.withColumnRenamed("blocked", "distrust")
     for number in range(1, rounds + 1):
         handed = (
             flows.join(scores, F.col("giver") == F.col("host"))
             .groupBy(F.col("taker").alias("host"))
             .agg(
                 (DAMPING * F.sum(F.col("trust") * F.col("trust_part"))).alias("trust"),
-                (DAMPING * F.sum(F.col("distrust") * F.col("distrust_part"))).alias("distrust"),
-                (DAMPING * F.sum(F.col("exposure") * F.col("exposure_part"))).alias("exposure"),
+                none.alias("blocked"),
+                (DAMPING * F.sum(F.col("distrust") * F.col("distrust_part"))).alias("arrived"),
             )
         )
-        scores = own.union(handed.select("host", "trust", "distrust", "exposure")).groupBy("host").agg(
-            F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"), F.sum("exposure").alias("exposure")
+        scores = own.withColumn("arrived", none).union(handed).groupBy("host").agg(
+            F.sum("trust").alias("trust"),
+            (F.max("blocked") + (1 - F.max("blocked")) * F.sum("arrived")).alias("distrust"),
         )
         if number % 4 == 0 or number == rounds:
             scores = cut_lineage(scores)
@@ -129,8 +119,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFra
     """``page_id, host, path, rule, verdict, trust, distrust`` for every row of ``pages`` (``page_id, url, html``).
 
     The verdict, allow or block, is that of the longest rule that holds for the page. If
-    none does, it is block where the host's distrust or exposure exceeds its trust by the threshold,
-    else allow. A null url, or one without ``://``, has neither host nor path and is
+    none does, it is block where the host's distrust reaches a threshold that rises with its
+    trust, else allow. A null url, or one without ``://``, has neither host nor path and is
     allowed. Repeated rows are judged alike; an empty table gives no rows.
     """
     rules = RULES if rules is None else rules
@@ -146,7 +136,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFra
         F.avg(F.when(F.col("ruled") == "block", 1.0).otherwise(0.0)).alias("blocked"),
     )
     scores = spread_trust(cut_lineage(host_links(known)), seeds)
-    distrusted = F.coalesce(F.greatest("distrust", "exposure") - F.col("trust") >= THRESHOLD * (1 - DAMPING), F.lit(False))
+    trusted = F.least(F.col("trust") / (1 - DAMPING), F.lit(1.0))
+    distrusted = F.coalesce(F.col("distrust") >= THRESHOLD + TRUST_BONUS * trusted, F.lit(False))
     return known.join(broadcast_if_small(scores), "host", "left").select(
         "page_id",
         "host",

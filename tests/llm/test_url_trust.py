@@ -29,14 +29,14 @@ def test_trust_spreads_as_computed_by_hand(spark):
     links = [("a", "b"), ("a", "c"), ("b", "c"), ("d", "x"), ("e", "d"), ("c", "a")]
     seeds = {"a": (1.0, 0.0), "x": (0.0, 1.0), "z": (0.5, 0.5)}
     own = {h: seeds.get(h, (0.0, 0.0)) for h in {h for link in links for h in link} | set(seeds)}
-    trust, distrust = ({h: 0.15 * s[k] for h, s in own.items()} for k in (0, 1))
+    trust, distrust = {h: 0.15 * s[0] for h, s in own.items()}, {h: s[1] for h, s in own.items()}
     for _ in range(6):
         t, d = defaultdict(float), defaultdict(float)
         for s, o in links:
             t[o] += 0.85 * trust[s] / sum(a == s for a, _ in links)
-            d[s] += 0.85 * distrust[o] / sum(b == o for _, b in links)
+            d[s] += 0.85 * distrust[o] / sum(a == s for a, _ in links)
         trust = {h: 0.15 * own[h][0] + t[h] for h in own}
-        distrust = {h: 0.15 * own[h][1] + d[h] for h in own}
+        distrust = {h: own[h][1] + (1 - own[h][1]) * d[h] for h in own}
     got = ut.spread_trust(
         spark.createDataFrame(links, "source string, target string"),
         spark.createDataFrame([(h, *s) for h, s in seeds.items()], "host string, trusted double, blocked double"),
@@ -61,3 +61,13 @@ def test_many_hosts_that_link_to_one_blocked_host(spark):
     pages = spark.createDataFrame(rows, "page_id int, url string, html string")
     got = {r["page_id"]: r["verdict"] for r in ut.judge_urls(pages).collect()}
     assert got == {i: "block" for i in range(41)} | {41: "allow"}
+
+
+def test_neither_many_links_nor_many_linkers_tip_a_verdict(spark):
+    many = "".join(f"<a href='http://site{i}.com/'>" for i in range(999)) + "<a href='http://alone.net/'>"
+    rows = [(0, "http://portal.com/", many), (1, "http://feeder.com/", "<a href='http://spam.net/'>" + "long " * 200_000)]
+    rows += [(i, f"http://good{i}.org/fr/", "<a href='http://feeder.com/'>") for i in range(2, 12)]
+    rows += [(20, "http://alone.net/", None), (21, "http://spam.net/", "<a href='http://site1.com/'>")]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    got = {r["page_id"]: r["verdict"] for r in ut.judge_urls(pages).collect()}
+    assert got == {i: "allow" for i in range(12)} | {1: "block", 20: "block", 21: "block"}
