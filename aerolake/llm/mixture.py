@@ -254,13 +254,15 @@ def mixed_copies(
     """The mix itself: every row of ``docs`` as often as ``mix`` takes it, with a column ``copy`` from 1.
 
     Each row's copies follow from the row and its source's shares, so the texts stay where they are.
+    A column of ``docs`` that is called ``copy`` is replaced.
     """
     sized = cut_lineage(docs.select(*_measures(id_col, seed)))
     shares = _shares(sized, cycled_weights() if weights is None else weights, most_copies)
     whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), *_measures(id_col, seed))
     counted = whole.join(broadcast_if_small(shares), "source_key").select("row", _copies().alias("copies"))
     each = F.when(F.col("copies") > 0, F.sequence(F.lit(1), F.col("copies")))
-    return counted.select("row.*", F.explode(each).alias("copy"))
+    columns = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() != "copy"]
+    return counted.select(*columns, F.explode(each).alias("copy"))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm.components import connected_components
-from aerolake.sources.sizing import broadcast_if_small
+from aerolake.llm.id_filter import rows_by_id
 from aerolake.sources.storage import cut_lineage
 from aerolake.sources.tables import read_table
 
@@ -252,15 +252,14 @@ def near_duplicate_groups(
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **search) -> DataFrame:
     """The row of ``docs`` with the smallest id of each near-duplicate group; its columns stay as they are.
 
-    Of rows that share an id, one stays.
+    Of rows that share an id, one stays. Rows without an id all stay.
     """
     groups = cut_lineage(near_duplicate_groups(docs, id_col, text_col, **search))
-    # The texts themselves are only shuffled if very many ids are left out.
-    left_out = broadcast_if_small(groups.where("id != component_id").select(F.col("id").alias(id_col)).distinct())
-    repeated = broadcast_if_small(groups.groupBy(F.col("id").alias(id_col)).count().where("count > 1").select(id_col))
-    kept = docs.join(left_out, id_col, "left_anti")
-    once = kept.join(repeated, id_col, "left_anti")
-    return once.union(kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col])).select(docs.columns)
+    kept = rows_by_id(docs, groups.where("id != component_id"), False, id_col)
+    repeated = cut_lineage(groups.where("id = component_id").groupBy("id").count().where("count > 1"))
+    if repeated.isEmpty():
+        return kept
+    return rows_by_id(kept, repeated, False, id_col).union(rows_by_id(kept, repeated, True, id_col).dropDuplicates([id_col]))
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,8 @@
 A stage takes ``(spark, docs, root)``: the documents that the stage before it kept, and
 the folder of the tables that it may need besides. All but the last return the columns
 of the documents. ``run`` writes each stage's result as Parquet and reads it back, so a
-failure never costs more than one stage.
+failure never costs more than one stage. Documents are judged by their id; those without
+one pass the stages that drop documents.
 """
 
 from __future__ import annotations
@@ -12,24 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm.decontamination import contamination
+from aerolake.llm.id_filter import rows_by_id
 from aerolake.llm.mixture import mixed_copies
 from aerolake.llm.pseudonyms import pseudonymise, session_key
 from aerolake.llm.quality_model import quality_scores
 from aerolake.llm.simhash import one_per_group
-from aerolake.sources.sizing import broadcast_if_small
 from aerolake.sources.storage import run_path
 from aerolake.sources.tables import read_table
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` less those whose ids ``rejected`` lists in its column ``id``."""
-    ids = broadcast_if_small(rejected.select(F.col("id").alias("doc_id")).distinct())
-    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
-
-
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    return _without(docs, quality_scores(docs, read_table(spark, root, "labels")).where("predicted = 0"))
+    return rows_by_id(docs, quality_scores(docs, read_table(spark, root, "labels")).where("predicted = 0"), listed=False)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -39,12 +34,14 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents of which a twentieth or more lies in benchmark passages."""
-    return _without(docs, contamination(docs, read_table(spark, root, "benchmark")).where("contaminated"))
+    return rows_by_id(docs, contamination(docs, read_table(spark, root, "benchmark")).where("contaminated"), listed=False)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace personal data by pseudonyms; the length follows the new text."""
+    """Replace personal data by pseudonyms; the length, if there is one, follows the new text."""
     changed = pseudonymise(docs, session_key(spark))
+    if "n_chars" not in docs.columns:
+        return changed
     return changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
