@@ -162,8 +162,11 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Per flight year: Silver rows, flights in the route KPIs, departures in the airport KPIs."""
-    flights = gold_columns(spark, root)
+    """Per flight year: Silver rows, flights in the route KPIs, departures in the airport KPIs.
+
+    Each count reads only the date and codes that it needs from the raw rows.
+    """
+    flights = kpi_input(ontime_raw(spark, root))
     airports = one_per_iata(airport_records(spark, root))
     per_year = flights.groupBy(F.col("flight_year").cast("long").alias("flight_year")).agg(
         F.count(F.lit(1)).alias("silver_rows")
