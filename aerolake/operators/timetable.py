@@ -6,6 +6,10 @@ and the status flags ``is_cancelled`` and ``is_diverted``.
 
 from __future__ import annotations
 
+import itertools
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +20,10 @@ from aerolake.sources.sizing import broadcast_if_small
 from aerolake.sources.storage import cut_lineage
 
 MINUTE_MICROS = 60_000_000
+#: Later than any flight, with room to add a change.
+NEVER = 1 << 62
+#: Pairs of an origin and an airport, or a flight, that are compared at once.
+SEARCHED_AT_ONCE = 1 << 21
 
 
 def _with_whole_key(flights: DataFrame) -> DataFrame:
@@ -61,46 +69,63 @@ def stand_peaks(flights: DataFrame) -> DataFrame:
     )
 
 
+def earliest_arrivals(starts: np.ndarray, legs: list[np.ndarray], airports: int, min_change: int, changes: int) -> np.ndarray:
+    """The fewest changes that lead from each of ``starts`` (rows) to each airport (columns), -1 where no trip leads.
+
+    ``legs`` holds start, end, departure and arrival of one day's flights, ordered by end, with
+    airports as numbers. Each round takes the airports reached so far one flight further;
+    only the earliest arrival at an airport matters for going on.
+    """
+    start, end, departs, arrives = legs
+    row = np.full(airports, -1)
+    row[starts] = np.arange(len(starts))
+    reached = np.full((len(starts), airports), NEVER)
+    first = row[start] >= 0
+    np.minimum.at(reached, (row[start[first]], end[first]), arrives[first])
+    fewest = np.where(reached < NEVER, 0, -1).astype(np.int32)
+    edges = np.append(np.flatnonzero(np.diff(end, prepend=-1)), len(end))
+    for change in range(1, changes + 1):
+        further = np.full_like(reached, NEVER)
+        for low, high in itertools.pairwise(edges):
+            in_time = reached[:, start[low:high]] + min_change <= departs[low:high]
+            further[:, end[low]] = np.where(in_time, arrives[low:high], NEVER).min(axis=1)
+        fewest[(fewest < 0) & (further < NEVER)] = change
+        reached = np.minimum(reached, further)
+    return fewest
+
+
 def reachable_airports(flights: DataFrame, min_change: int = 45, changes: int = 2) -> DataFrame:
     """``flight_date, origin, airport, changes``: where passengers can get on one day's flights, with the fewest changes.
 
-    Each round takes the airports reached so far one flight further. Only the earliest
-    arrival at an airport matters for going on, and per route and departure minute only
-    the fastest flight, so a round joins airports reached with routes, never flights
-    with flights. A change takes at least ``min_change`` minutes.
+    A change takes at least ``min_change`` minutes. Pairs of airports far outnumber flights,
+    so they are neither stored nor shuffled: each day's timetable, per route and departure
+    minute only the fastest flight, goes to one task, which searches it for some origins at a time.
     """
-    legs = flights.where(~F.col("is_cancelled") & F.col("scheduled_arrival_utc").isNotNull()).select(
-        F.col("flight_date"),
-        F.col("Origin").alias("start"),
-        F.col("Dest").alias("end"),
-        F.col("scheduled_departure_utc").alias("departs"),
-        F.col("scheduled_arrival_utc").alias("arrives"),
-    )
-    route = ["flight_date", "start", "end"]
-    fastest = legs.groupBy(*route, "departs").agg(F.min("arrives").alias("arrives"))
-    routes = cut_lineage(fastest.groupBy(*route).agg(F.collect_list(F.struct("departs", "arrives")).alias("legs")))
-    reached = routes.select(
-        "flight_date",
-        F.col("start").alias("origin"),
-        F.col("end").alias("airport"),
-        F.array_min("legs.arrives").alias("arrived"),
-        F.lit(0).alias("changes"),
-    )
-    for change in range(1, changes + 1):
-        ready = later(F.col("arrived"), F.lit(min_change * MINUTE_MICROS))
-        onward = F.array_min(F.transform(F.filter("legs", lambda leg: leg["departs"] >= F.col("ready")), lambda leg: leg["arrives"]))
-        further = (
-            reached.select("flight_date", "origin", F.col("airport").alias("start"), ready.alias("ready"))
-            .join(routes, ["flight_date", "start"])
-            .select("flight_date", "origin", F.col("end").alias("airport"), onward.alias("arrived"), F.lit(change).alias("changes"))
-            .where("arrived is not null")
-        )
-        reached = cut_lineage(
-            reached.union(further)
-            .groupBy("flight_date", "origin", "airport")
-            .agg(F.min("arrived").alias("arrived"), F.min("changes").alias("changes"))
-        )
-    return reached.drop("arrived")
+    legs = flights.where(~F.col("is_cancelled") & F.col("scheduled_arrival_utc").isNotNull())
+    timetable = legs.groupBy(
+        "flight_date", F.col("Origin").alias("start"), F.col("Dest").alias("end"),
+        F.coalesce(F.unix_micros("scheduled_departure_utc"), F.lit(-NEVER)).alias("departs"),
+    ).agg(F.min(F.unix_micros("scheduled_arrival_utc")).alias("arrives"))
+
+    def search(day: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        table = table.sort_by("end")
+        ends = pa.chunked_array([*table["start"].chunks, *table["end"].chunks]).combine_chunks()
+        coded = ends.dictionary_encode(null_encoding="encode")
+        codes, names = np.asarray(coded.indices).astype(np.int64), coded.dictionary
+        start, end = codes[: len(table)], codes[len(table) :]
+        columns = [start, end, np.asarray(table["departs"]), np.asarray(table["arrives"])]
+        origins, found = np.unique(start), []
+        size = max(1, SEARCHED_AT_ONCE // max(len(names), np.bincount(end).max()))
+        for at in range(0, len(origins), size):
+            some = origins[at : at + size]
+            fewest = earliest_arrivals(some, columns, len(names), min_change * MINUTE_MICROS, changes if day[0].is_valid else 0)
+            origin, airport = np.nonzero(fewest >= 0)
+            found.append((some[origin], airport, fewest[origin, airport]))
+        origin, airport, fewest = (np.concatenate(part) for part in zip(*found))
+        date = pa.array([day[0].as_py()], pa.date32()).take(pa.array(np.zeros(len(origin), np.int64)))
+        return pa.table({"flight_date": date, "origin": names.take(pa.array(origin)), "airport": names.take(pa.array(airport)), "changes": fewest})
+
+    return timetable.groupBy("flight_date").applyInArrow(search, "flight_date date, origin string, airport string, changes int")
 
 
 def same_day_reach(flights: DataFrame, min_change: int = 45) -> DataFrame:

@@ -82,6 +82,14 @@ def test_same_day_reach(spark, flights):
     assert {tuple(r[:2]): list(r[2:]) for r in found} == {k: [len(s) for s in v] for k, v in expected.items()}
 
 
+def test_pairs_of_airports_are_searched_in_parts_and_not_stored(spark, flights, monkeypatch):
+    rows = spark.createDataFrame(flights, SCHEMA)
+    whole = timetable.reachable_airports(rows).collect()
+    monkeypatch.setattr(timetable, "SEARCHED_AT_ONCE", 1)
+    monkeypatch.setattr(timetable, "cut_lineage", lambda df: pytest.fail("pairs of airports were stored"))
+    assert sorted(timetable.reachable_airports(rows).collect()) == sorted(whole)
+
+
 def test_cancelled_flight_alternatives(spark, flights):
     places = [("A", 40.0, -75.0), ("B", 40.5, -75.0), ("C", 41.5, -75.0), ("D", None, 1.0)]
     near = {(a, a) for a in ZONES} | {("A", "B"), ("B", "A")}
