@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from aerolake.operators.features import typed_columns
 from aerolake.schemas import FLIGHT_KEY
+from aerolake.sources.storage import cut_lineage
 
 # Row numbers are generated in chunks of this size, spread over tasks.
 NUMBERING_CHUNK = 100_000
 
+#: Bits that tell repeated keys from others, kept as 64 bits a row: 262,144 rows at most.
+KEY_BITS = 1 << 24
+
 
 def mark_duplicates(df: DataFrame, keys: list[str] | None = None, order: str = "source_file") -> DataFrame:
     """One row per input row: the key fields, ``order`` and ``row_num`` (1, 2, ... per key).
@@ -47,6 +51,24 @@ def mark_duplicates(df: DataFrame, keys: list[str] | None = None, order: str = "
     return numbered.select(*keys, order, F.col("_row_num").cast("int").alias("row_num"))
 
 
+def split_repeated(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur again, and those whose key surely occurs once.
+
+    Most flights are reported once, and their rows need not move to show it: only hashes of
+    keys are counted, and those found twice or more make a bitmap that every task looks up.
+    Two keys may share a bit, so a few single ones are among the first rows; no repeated
+    key is among the others.
+    """
+    place = F.pmod(F.xxhash64(*keys), F.lit(KEY_BITS))
+    hashes = df.select(F.xxhash64(*keys).alias("_hash")).groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    at = F.pmod("_hash", F.lit(KEY_BITS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (at % 64).cast("int"))
+    cells = hashes.select(F.shiftright(at, 6).alias("_cell"), bit.alias("_bit")).groupBy("_cell").agg(F.bit_or("_bit").alias("_bits"))
+    rows = df.join(F.broadcast(cut_lineage(cells)), F.shiftright(place, 6) == F.col("_cell"), "left")
+    repeated = F.coalesce(F.call_function("shiftright", F.col("_bits"), (place % 64).cast("int")).bitwiseAND(F.lit(1)) == 1, F.lit(False))
+    return rows.where(repeated).select(df.columns), rows.where(~repeated).select(df.columns)
+
+
 def deduplicate(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One whole input row per distinct key.
 
@@ -65,8 +87,9 @@ def deduplicate(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
 def duplicate_keys(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Keys held by two or more rows, with the number of copies and of distinct files."""
     keys = keys or FLIGHT_KEY
+    repeated, _ = split_repeated(df, keys)
     return (
-        df.groupBy(*keys)
+        repeated.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("source_file").alias("files"))
         .filter(F.col("copies") >= 2)
     )
