@@ -74,14 +74,16 @@ def deduplicate(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
 
     The kept row is the first of the key's rows ordered by a hash of its other
     columns, then by those columns, so the choice is deterministic and survives
-    task retries. Spark plans this top-1 per key with a group limit on both
-    sides of the shuffle: each task keeps one row per key before sending it,
-    so a key held by a third of all rows still moves one row per task.
+    task retries. Only rows whose key may repeat are compared. Spark plans this
+    top-1 per key with a group limit on both sides of the shuffle: each task
+    keeps one row per key before sending it, so a key held by a third of all
+    rows still moves one row per task.
     """
     keys = keys or FLIGHT_KEY
+    repeated, single = split_repeated(df, keys)
     others = [c for c in df.columns if c not in keys]
     order = Window.partitionBy(*keys).orderBy(F.xxhash64(*[F.col(c) for c in others]), *others)
-    return df.withColumn("_rn", F.row_number().over(order)).filter(F.col("_rn") == 1).drop("_rn")
+    return repeated.withColumn("_rn", F.row_number().over(order)).filter(F.col("_rn") == 1).drop("_rn").union(single)
 
 
 def duplicate_keys(df: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -39,6 +39,21 @@ def test_dedup_keeps_one_input_row_per_key(spark, odd_root):
     assert kept.columns == raw.columns
 
 
+@pytest.mark.parametrize("bits", [64, 1 << 24])
+def test_only_keys_that_may_repeat_are_compared(spark, odd_root, monkeypatch, bits):
+    monkeypatch.setattr(duplicates, "KEY_BITS", bits)
+    raw = spark.read.parquet(f"{odd_root}/ontime_raw.parquet")
+    repeated, single = duplicates.split_repeated(raw, FLIGHT_KEY)
+    copies = raw.groupBy(*FLIGHT_KEY).count()
+    assert single.groupBy(*FLIGHT_KEY).count().exceptAll(copies.where("count = 1")).count() == 0
+    assert repeated.count() + single.count() == raw.count()
+    assert duplicates.deduplicate(raw).count() == copies.count()
+    report = duplicates.duplicate_keys(raw).drop("files")
+    assert sorted(map(str, report.collect())) == sorted(str(r).replace("count=", "copies=") for r in copies.where("count > 1").collect())
+    if bits > 64:
+        assert repeated.count() == copies.where("count > 1").agg(F.sum("count")).first()[0]
+
+
 def test_monthly_file_names(spark):
     names = [
         "drop/feed-000/x_1987_present_2022_1.csv",
