@@ -29,7 +29,7 @@ def build_bronze(spark: SparkSession, csv_tree: str, dst: str, differences: str
     if differences:
         write_overwrite(header_differences(spark, csv_tree), differences)
     rows = scan_flights_csv(spark, csv_tree)
-    write_partitioned(rows, dst, ["year", "month"])
+    write_partitioned(rows, dst, ["year", "month"], rebalance=False)
     return read_layer(spark, dst, rows.columns)
 
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from aerolake.plans.files import land_files
 from aerolake.plans.layers import build_bronze
 from aerolake.schemas import BRONZE_COLUMNS, CSV_FIELDS
+from aerolake.sources.sinks import open_folders
 
 
 def test_bronze_round_trip(spark, odd_root, tmp_path):
@@ -31,3 +33,30 @@ def test_land_files_by_name(spark, odd_root, tmp_path):
     assert skipped.filter(F.col("source_file").contains("(1)")).count() == skipped.count()
     back = spark.read.option("header", True).csv(str(tmp_path / "landed"))
     assert back.count() == landed_rows
+
+
+@pytest.fixture
+def unshuffled(spark, monkeypatch):
+    """Fails a test that asks for its rows to be dealt out anew."""
+    monkeypatch.setattr(type(spark.range(1)), "hint", lambda *args: pytest.fail("whole rows were shuffled"))
+
+
+def _monthly_files(folder) -> str:
+    for month in (1, 2):
+        (folder / f"year=2021/month={month:02d}").mkdir(parents=True)
+        (folder / f"year=2021/month={month:02d}/flights.csv").write_text("Origin,Dest\nJFK,LAX\nLAX,JFK\n")
+    return str(folder)
+
+
+def test_bronze_is_written_where_files_are_read(spark, tmp_path, unshuffled):
+    bronze = build_bronze(spark, _monthly_files(tmp_path / "landing"), str(tmp_path / "bronze"))
+    assert sorted((r.month, r.Origin) for r in bronze.collect()) == [(1, "JFK"), (1, "LAX"), (2, "JFK"), (2, "LAX")]
+
+
+def test_open_folders_leaves_the_setting_as_it_was(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    with pytest.raises(ValueError), open_folders(spark):
+        assert spark.conf.get(name) != before
+        raise ValueError
+    assert spark.conf.get(name) == before
