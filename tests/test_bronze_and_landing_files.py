@@ -11,6 +11,7 @@ from aerolake.plans.files import land_files
 from aerolake.plans.layers import build_bronze
 from aerolake.schemas import BRONZE_COLUMNS, CSV_FIELDS
 from aerolake.sources.sinks import open_folders
+from aerolake.streaming import autoload
 
 
 def test_bronze_round_trip(spark, odd_root, tmp_path):
@@ -53,6 +54,12 @@ def test_bronze_is_written_where_files_are_read(spark, tmp_path, unshuffled):
     assert sorted((r.month, r.Origin) for r in bronze.collect()) == [(1, "JFK"), (1, "LAX"), (2, "JFK"), (2, "LAX")]
 
 
+def test_loader_writes_where_files_are_read(spark, tmp_path, unshuffled):
+    bronze = str(tmp_path / "bronze")
+    autoload.run_until_done(autoload.start_raw_autoload(spark, _monthly_files(tmp_path / "landing"), bronze, str(tmp_path / "ck")))
+    assert spark.read.parquet(bronze).groupBy("month").count().orderBy("month").collect() == [(1, 2), (2, 2)]
+
+
 def test_open_folders_leaves_the_setting_as_it_was(spark):
     name = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(name)
