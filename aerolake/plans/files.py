@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerolake.operators import landing
 from aerolake.operators.airports import us_airports
 from aerolake.sources.files import scan_airports_json
-from aerolake.sources.sinks import write_overwrite
+from aerolake.sources.sinks import open_folders, write_overwrite
 from aerolake.sources.storage import cut_lineage, table_path
 from aerolake.sources.tables import airport_records, ontime_raw, read_table
 
@@ -45,14 +45,14 @@ def land_files(rows: DataFrame, dst: str) -> tuple[DataFrame, DataFrame]:
     """
     monthly = landing.monthly_folders(rows)
     data_cols = [c for c in rows.columns if c not in ("year", "month")]
-    (
-        monthly.select(*data_cols, F.col("year_folder").alias("year"), F.col("month_folder").alias("month"))
-        .hint("rebalance", "year", "month")
-        .write.mode("overwrite")
-        .partitionBy("year", "month")
-        .options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        .csv(dst)
-    )
+    with open_folders(rows.sparkSession):
+        (
+            monthly.select(*data_cols, F.col("year_folder").alias("year"), F.col("month_folder").alias("month"))
+            .write.mode("overwrite")
+            .partitionBy("year", "month")
+            .options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+            .csv(dst)
+        )
     skipped = (
         rows.filter(~landing.is_monthly_file(F.col("source_file")))
         .groupBy("source_file")

@@ -42,6 +42,12 @@ def unshuffled(spark, monkeypatch):
     monkeypatch.setattr(type(spark.range(1)), "hint", lambda *args: pytest.fail("whole rows were shuffled"))
 
 
+def test_landed_files_are_written_where_they_are_read(spark, odd_root, tmp_path, unshuffled):
+    raw = spark.read.parquet(f"{odd_root}/ontime_raw.parquet")
+    landed, _ = land_files(raw, str(tmp_path / "landed"))
+    assert spark.read.option("header", True).csv(str(tmp_path / "landed")).count() == landed.agg(F.sum("rows")).first()[0]
+
+
 def _monthly_files(folder) -> str:
     for month in (1, 2):
         (folder / f"year=2021/month={month:02d}").mkdir(parents=True)
