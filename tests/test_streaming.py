@@ -65,6 +65,17 @@ def test_quality_counts_stream(spark, odd_root, tmp_path):
     assert sum(got.values()) == raw.count()
 
 
+def test_many_small_files_make_one_batch(spark, odd_root, tmp_path):
+    raw = spark.read.parquet(f"{odd_root}/ontime_raw.parquet")
+    landing, log = str(tmp_path / "landing"), str(tmp_path / "log")
+    names = set(raw.select("source_file").distinct().toPandas()["source_file"])
+    _land(raw.toPandas(), landing, names)
+    stream = autoload.raw_file_stream(spark, landing, max_bytes_per_trigger=1 << 30)
+    autoload.run_until_done(running.start_quality_counts(stream, log, str(tmp_path / "ck")))
+    assert len(names) > 8 and spark.read.parquet(log).select("batch_id").distinct().count() == 1
+    assert sum(r.rows for r in running.current_quality_counts(spark, log).collect()) == raw.count()
+
+
 def test_gold_loader_rebuilds_after_rewrite(spark, tmp_path):
     from pyspark.sql import types as T
 
