@@ -15,8 +15,8 @@ from aerolake.operators.airports import one_per_iata
 from aerolake.operators.features import kpi_input
 from aerolake.plans.layers import gold_input
 from aerolake.schemas import BRONZE_COLUMNS, MONTHLY_AIRLINE_SCHEMA
-from aerolake.sources.sinks import bind_by_name, write_partitions_dynamic
-from aerolake.sources.storage import cut_lineage
+from aerolake.sources.sinks import bind_by_name, open_folders, write_partitions_dynamic
+from aerolake.sources.storage import cut_lineage, stored_copy
 
 MONTH_KEYS = ["flight_year", "flight_month"]
 
@@ -131,15 +131,17 @@ def _take_in(
     gold_path: str,
 ) -> None:
     """Steps 2 to 4 for the rows of one load."""
-    fresh = cut_lineage(rows.select(*BRONZE_COLUMNS))
+    fresh = stored_copy(rows.select(*BRONZE_COLUMNS), "fresh_flights")
     touched = cut_lineage(touched_months(fresh))
     if not _step_done(spark, f"{markers}/bronze"):
-        fresh.write.mode("append").partitionBy("year", "month").parquet(bronze_path)
+        with open_folders(spark):
+            fresh.write.mode("append").partitionBy("year", "month").parquet(bronze_path)
         _mark_step(spark, f"{markers}/bronze")
     if not _step_done(spark, f"{markers}/silver"):
-        silver.silver_rows(fresh, one_per_iata(airports)).write.mode("append").partitionBy("year", "month").parquet(
-            silver_path
-        )
+        with open_folders(spark):
+            silver.silver_rows(fresh, one_per_iata(airports)).write.mode("append").partitionBy("year", "month").parquet(
+                silver_path
+            )
         _mark_step(spark, f"{markers}/silver")
     write_gold_airline_months(gold_input(rows_of_months(spark.read.parquet(silver_path), touched)), gold_path)
     (
