@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolake.sources.storage import cut_lineage
+from aerolake.sources.storage import cut_lineage, dropped_shuffles
 from aerolake.sources.tables import read_table
 
 GRAM = 16
-#: Bytes of text that a task looks at, and bytes of segments whose suffixes it sorts, at once.
-SLICE, CHUNK = 1 << 20, 1 << 22
+#: Bytes of text that a task looks at, and bytes of segments whose suffixes it sorts, at once. Sorting takes about 100 times as much.
+SLICE, CHUNK = 1 << 20, 1 << 20
+#: Rows whose texts a task unpacks at once, and segments that it cuts out of them at once.
+ROWS, CUTS = 500, 1 << 14
 #: Strings that a segment holds at most.
 LONGEST_RUN = 4096
 #: A segment's place is its begin times this plus its number of strings.
@@ -179,6 +181,13 @@ def repeats(table: pa.Table, span: int, seen: Seen) -> tuple[pa.RecordBatch, See
     return ranges, (digests, holders[by_holder][one])
 
 
+def few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``ROWS``, as texts and what is worked out from them take far more room."""
+    for batch in batches:
+        for at in range(0, len(batch), ROWS):
+            yield batch.slice(at, ROWS)
+
+
 def packed_texts(docs: DataFrame) -> DataFrame:
     """``id, packed``: compressed texts, which take less room on their way to a join."""
 
@@ -215,17 +224,18 @@ def repeated_ranges(docs: DataFrame, packed: DataFrame, span: int) -> DataFrame:
             yield segments(np.array(ids), texts, np.array(begins), span)
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = np.diff(np.asarray(batch["asked"].offsets))
-            places = np.asarray(batch["asked"].flatten())
-            start, strings = places // RUN_UNIT, places % RUN_UNIT
-            whole = [zlib.decompress(t) for t in batch["packed"].to_pylist()]
-            texts = [text for text, count in zip(whole, counts.tolist()) for _ in range(count)]
-            pieces = [text[a : a + n + span - 1] for text, a, n in zip(texts, start.tolist(), strings.tolist())]
-            firsts = np.frombuffer(b"".join(p[:span] for p in pieces), np.uint8)
-            keys = least_hashes(gram_hashes(firsts), span)[::span].view(np.int64)
-            columns = [keys, np.repeat(np.asarray(batch["id"]), counts), start, strings.astype(np.int32), pa.array(pieces, pa.binary())]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "id", "start", "strings", "text"])
+        for batch in few_rows(batches):
+            texts = [zlib.decompress(t) for t in batch["packed"].to_pylist()]
+            owners = np.repeat(np.arange(len(batch)), np.diff(np.asarray(batch["asked"].offsets)))
+            ids, places = np.asarray(batch["id"])[owners], np.asarray(batch["asked"].flatten())
+            for at in range(0, len(places), CUTS):
+                now = slice(at, at + CUTS)
+                start, strings = places[now] // RUN_UNIT, places[now] % RUN_UNIT
+                pieces = [texts[o][a : a + n + span - 1] for o, a, n in zip(owners[now].tolist(), start.tolist(), strings.tolist())]
+                firsts = np.frombuffer(b"".join(p[:span] for p in pieces), np.uint8)
+                keys = least_hashes(gram_hashes(firsts), span)[::span].view(np.int64)
+                columns = [keys, ids[now], start, strings.astype(np.int32), pa.array(pieces, pa.binary())]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "id", "start", "strings", "text"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, key = [], 0, None
@@ -238,10 +248,9 @@ def repeated_ranges(docs: DataFrame, packed: DataFrame, span: int) -> DataFrame:
             key = table["key"][-1].as_py()
             return ranges
 
-        for batch in batches:
-            if len(batch):
-                held.append(batch)
-                size += batch["text"].nbytes
+        for batch in few_rows(batches):
+            held.append(batch)
+            size += batch["text"].nbytes
             if size >= CHUNK:
                 yield work()
                 held, size = [], 0
@@ -258,7 +267,8 @@ def repeated_ranges(docs: DataFrame, packed: DataFrame, span: int) -> DataFrame:
     copy = F.col("digest").isNull() | (F.col("id") > F.col("holder"))
     # Kept by document, so that the segments are compared only once for both uses; copies have negative places.
     settled = F.when(copy, -F.col("place")).otherwise(F.col("place"))
-    known = cut_lineage(compared.where(copy | F.col("differing")).groupBy("id").agg(F.collect_list(settled).alias("places")))
+    with dropped_shuffles(docs.sparkSession):
+        known = cut_lineage(compared.where(copy | F.col("differing")).groupBy("id").agg(F.collect_list(settled).alias("places")))
     start, strings = F.expr(f"-place div {RUN_UNIT}"), -F.col("place") % RUN_UNIT
     copies = known.select("id", F.explode("places").alias("place")).where("place < 0")
     copies = copies.select("id", start.alias("start"), (start + strings + span - 1).alias("end"))
@@ -283,7 +293,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ranges = repeated_ranges(given, packed, span).groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             texts, left, runs = [zlib.decompress(t) for t in batch["packed"].to_pylist()], [], []
             for text, found in zip(texts, batch["ranges"].to_pylist()):
                 kept, at, spans = [], 0, 0

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from aerolake.llm import repeated_text
@@ -75,3 +78,31 @@ def test_equal_strings_have_equal_ranks():
     strings = [data[p : p + 50].tobytes() for p in places]
     assert len(set(zip(ranks.tolist(), strings))) == len(set(strings)) == len(set(ranks.tolist()))
     assert [s for _, s in sorted(zip(ranks.tolist(), strings))] == sorted(strings)
+
+
+def test_a_part_of_a_shard_takes_little_memory():
+    rng = np.random.default_rng(2)
+    count, strings = repeated_text.CHUNK // 67, 18
+    table = pa.table({
+        "key": np.arange(count) // 3,
+        "id": np.arange(count),
+        "start": np.zeros(count, np.int64),
+        "strings": np.full(count, strings, np.int32),
+        "text": pa.array([rng.bytes(strings + 49) for _ in range(count)], pa.binary()),
+    })
+    tracemalloc.start()
+    repeated_text.repeats(table, 50, (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150e6
+
+
+def test_segments_leave_no_shuffle_files(spark):
+    """The shuffle of all segments is larger than the texts, so it has to go once they are compared."""
+    same = "this passage of more than fifty bytes stands in every one of the documents "
+    docs = spark.createDataFrame([(i, f"{same}{i}") for i in range(40)], "id long, text string")
+    docs = docs.select("id", docs.text.cast("binary").alias("text"))
+    folder = Path(spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()[0])
+    before = set(folder.rglob("shuffle_*.data"))
+    repeated_text.repeated_ranges(docs, repeated_text.packed_texts(docs), 50)
+    assert set(folder.rglob("shuffle_*.data")) <= before
