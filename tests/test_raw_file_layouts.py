@@ -96,3 +96,18 @@ def test_direct_stream_stops_at_another_header(spark, tmp_path):
     query = stream.writeStream.format("memory").queryName("other_header").trigger(availableNow=True).start()
     with pytest.raises(Exception, match="f%202.csv"):
         autoload.run_until_done(query)
+
+
+def test_a_stream_opens_one_file_for_its_header(spark, tmp_path):
+    _month(tmp_path / "tree", 1, CSV_FIELDS, Origin="AAA")
+    later = tmp_path / "tree" / "year=2021" / "month=02"
+    later.mkdir(parents=True)
+    (later / "f.csv.gz").write_bytes(b"made up for this test: not a packed file")
+    assert "Origin" in autoload.raw_file_stream(spark, str(tmp_path / "tree")).columns
+
+
+def test_a_stream_passes_over_empty_files_for_its_header(spark, tmp_path):
+    (tmp_path / "tree" / "year=2020" / "month=01").mkdir(parents=True)
+    (tmp_path / "tree" / "year=2020" / "month=01" / "f.csv").write_text("")
+    _month(tmp_path / "tree", 1, ["Extra", *CSV_FIELDS], Origin="AAA")
+    assert "Extra" in autoload.raw_file_stream(spark, str(tmp_path / "tree")).columns
