@@ -76,6 +76,38 @@ def test_many_small_files_make_one_batch(spark, odd_root, tmp_path):
     assert sum(r.rows for r in running.current_quality_counts(spark, log).collect()) == raw.count()
 
 
+def _state_folders(checkpoint) -> int:
+    return len([name for name in os.listdir(checkpoint / "state" / "0") if name.isdigit()])
+
+
+def test_small_state_is_kept_in_few_partitions(spark, tmp_path):
+    """Flights made up for the test: two valid ones a month, and one without its key fields."""
+
+    def land(month: int) -> None:
+        folder = tmp_path / f"landing/year=2021/month={month}"
+        folder.mkdir(parents=True)
+        row = f"2021-0{month}-01,AA,1,JFK,LAX,0.0\n"
+        header = "FlightDate,Reporting_Airline,Flight_Number_Reporting_Airline,Origin,Dest,DepDelay\n"
+        (folder / "flights.csv").write_text(header + row + row + ",,,,,\n")
+
+    def run(start, name: str) -> dict:
+        stream = autoload.raw_file_stream(spark, str(tmp_path / "landing"))
+        autoload.run_until_done(start(stream, str(tmp_path / f"{name}_log"), str(tmp_path / name)))
+        return {r.is_data_clean: r.rows for r in running.current_quality_counts(spark, str(tmp_path / f"{name}_log")).collect()}
+
+    def start_with_many(stream, log, checkpoint):
+        return running.start_running_aggregate(quality.quality_summary(stream), log, checkpoint)
+
+    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    land(1)
+    assert run(running.start_quality_counts, "few") == run(start_with_many, "many") == {"VALID": 2, "INVALID": 1}
+    land(2)
+    # The second one goes on from a checkpoint that began with more partitions.
+    assert run(running.start_quality_counts, "few") == run(running.start_quality_counts, "many") == {"VALID": 4, "INVALID": 2}
+    assert (_state_folders(tmp_path / "few"), _state_folders(tmp_path / "many")) == (running.LABEL_PARTITIONS, shuffled)
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) == shuffled > running.LABEL_PARTITIONS
+
+
 def test_gold_loader_rebuilds_after_rewrite(spark, tmp_path):
     from pyspark.sql import types as T
 
